@@ -9,6 +9,7 @@ the written layer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline import rules as R
 from ledgerline.operators import facts as FX
@@ -26,8 +27,17 @@ from ledgerline.plans.audit import (
     lines_before_names,
     with_duplicate_flags,
 )
+from ledgerline.operators import reports as RP
+from ledgerline.operators.approx import approx_daily_counts
+from ledgerline.operators.customers import revenue_tier
+from ledgerline.operators.exports import combine_exports, line_types_by_source
+from ledgerline.operators.flag_model import flag_features, train_flag_model
+from ledgerline.operators.identity import product_identity_components
+from ledgerline.operators.quantiles import approx_quantiles
 from ledgerline.plans.run import FACT_NAMES, AuditRun
-from ledgerline.sources.tables import load_inputs
+from ledgerline.sources.sinks import export_bundle, read_back, read_bi_csv, write_bi_csv, write_parquet
+from ledgerline.sources.tables import Inputs, load_inputs, read_text_export, table_path
+from ledgerline.sources.typed_ingest import rejected_lines, typed_lines
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -275,3 +285,134 @@ def mart_shapes_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count bigint")
 
 
+
+
+# Dashboard views ------------------------------------------------------------------------------
+
+
+def monthly_revenue_by_region_job(spark: SparkSession, root: str) -> DataFrame:
+    run = AuditRun(spark, root)
+    return RP.monthly_revenue_by_region(run.mart("fact_sales_lines"), run.mart("fact_return_lines"))
+
+
+def category_month_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    run = AuditRun(spark, root)
+    return RP.category_month_trend(
+        run.mart("fact_sales_lines"), run.mart("fact_return_lines"), run.mart("dim_product")
+    )
+
+
+def customer_tier_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return RP.customer_tier_summary(AuditRun(spark, root).mart("dim_customer"))
+
+
+def top_products_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    run = AuditRun(spark, root)
+    return RP.top_products_by_month(run.mart("fact_sales_lines"), run.mart("dim_product"))
+
+
+def cancellation_share_by_country_job(spark: SparkSession, root: str) -> DataFrame:
+    run = AuditRun(spark, root)
+    return RP.cancellation_share_by_country(
+        run.mart("fact_sales_lines"), run.mart("fact_service_lines"), run.mart("dim_country")
+    )
+
+
+def anonymous_sales_share_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return RP.anonymous_sales_share_by_month(AuditRun(spark, root).mart("fact_sales_lines"))
+
+
+def order_value_by_channel_job(spark: SparkSession, root: str) -> DataFrame:
+    return RP.order_value_by_channel(AuditRun(spark, root).mart("fact_sales_lines"))
+
+
+def customer_return_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    run = AuditRun(spark, root)
+    return RP.customer_return_profile(run.mart("fact_sales_lines"), run.mart("fact_return_lines"))
+
+
+def quality_trend_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    run = AuditRun(spark, root)
+    flagged = with_duplicate_flags(clean_rows(run.raw))
+    return RP.quality_trend_by_month(run.raw, flagged, run.audited)
+
+
+# Graph, approximate and learned views ---------------------------------------------------------------
+
+
+def product_identity_components_job(spark: SparkSession, root: str) -> DataFrame:
+    return product_identity_components(AuditRun(spark, root).audited)
+
+
+def approx_customer_tiers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customer tiers from approximate quartiles (rank error at most 0.1% of customers)."""
+    run = AuditRun(spark, root)
+    identified = customer_activity(run.audited).filter(F.col("customer_id") != R.ANONYMOUS)
+    q25, q75 = approx_quantiles(identified, "total_revenue", (0.25, 0.75), relative_rank_error=0.001)
+    return identified.select(
+        "customer_id",
+        "total_revenue",
+        q25.alias("q25"),
+        q75.alias("q75"),
+        revenue_tier(F.col("total_revenue"), q25, q75).alias("customer_tier"),
+    )
+
+
+def approx_daily_distinct_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    run = AuditRun(spark, root)
+    facts = [run.mart(n) for n in FACT_NAMES]
+    return approx_daily_counts(facts, run.mart("dim_product"))
+
+
+def approx_raw_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return P.raw_profile(_inputs(spark, root).lines, approximate=True)
+
+
+def rnd_flag_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train the flag model on known flags and score every raw line."""
+    inp = _inputs(spark, root)
+    interactive = interactive_audit_lines(inp.lines, inp.rules)
+    features = flag_features(inp.lines.join(interactive, R.ORDER_COLUMN)).checkpoint()
+    model = train_flag_model(features)
+    return model.score(features).withColumn("holdout_auc", F.lit(model.holdout_auc))
+
+
+# Ingest and export ---------------------------------------------------------------------------------
+
+
+def typed_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Type the text export; write the typed table and the reject table; return the typed rows."""
+    from ledgerline.session import new_run_dir
+
+    text = read_text_export(spark, table_path(root, "invoice_export_text"))
+    out = new_run_dir(spark, "typed_ingest")
+    write_parquet(rejected_lines(text), f"{out}/rejects")
+    return read_back(spark, write_parquet(typed_lines(text), f"{out}/typed"))
+
+
+def combined_export_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Audit the main export and the typed text export as one source; line types per source."""
+    inp = _inputs(spark, root)
+    text = read_text_export(spark, table_path(root, "invoice_export_text"))
+    combined = combine_exports(inp.lines, typed_lines(text))
+    run = AuditRun(spark, Inputs(combined, inp.country_aliases, inp.country_regions,
+                                 inp.category_keywords, inp.operator_notes, inp._rules))
+    write_parquet(rejected_lines(text), run.path("qa", "typed_ingest_rejects"))
+    return line_types_by_source(run.audited, inp.lines)
+
+
+def bi_csv_export_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write dim_customer as BI CSV and return its data lines read back as text."""
+    run = AuditRun(spark, root)
+    dim = run.mart("dim_customer")
+    path = write_bi_csv(dim, run.path("csv", "dim_customer"))
+    return read_bi_csv(spark, path, dim.columns)
+
+
+def export_bundle_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the nine marts as Parquet with BI CSV copies; one row per table and format."""
+    from ledgerline.plans.run import MART_NAMES
+
+    run = AuditRun(spark, root)
+    tables = {name: run.mart(name) for name in MART_NAMES}
+    return export_bundle(spark, tables, run.path("export", "bundle"), csv_copies=True)
