@@ -3,7 +3,9 @@
 Lines are cut into buckets of fixed width on the (unique) order column, so a
 bucket can never hold more than ``bucket_width`` rows. Each bucket numbers its
 rows in one task; a global running sum over the small table of bucket counts
-gives each bucket its offset.
+gives each bucket its offset. By default the width is chosen from the range
+of the order column so that there are a few buckets per core, and never more
+than ``MAX_BUCKET_WIDTH`` rows in one.
 """
 
 from __future__ import annotations
@@ -11,19 +13,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_WIDTH = 1 << 20
+MAX_BUCKET_WIDTH = 1 << 20
+MIN_BUCKET_WIDTH = 1 << 10
+
+
+def auto_bucket_width(base: DataFrame, order_col: str, buckets_per_core: int = 4) -> int:
+    """A width giving about ``buckets_per_core`` buckets per core, within the bounds."""
+    lo, hi = base.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is None:
+        return MIN_BUCKET_WIDTH
+    cores = base.sparkSession.sparkContext.defaultParallelism
+    width = (int(hi) - int(lo) + 1) // max(1, cores * buckets_per_core) + 1
+    return int(min(MAX_BUCKET_WIDTH, max(MIN_BUCKET_WIDTH, width)))
 
 
 def dense_record_ids(
     df: DataFrame,
     order_col: str = "source_order",
     id_col: str = "raw_record_id",
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: int | None = None,
+    counts_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``id_col`` = 1..n in ascending ``order_col`` (which must be unique)."""
+    """Add ``id_col`` = 1..n in ascending ``order_col`` (which must be unique).
+
+    ``counts_from`` may name a cheaper plan with exactly the same rows (for
+    example the scan ``df`` was derived from by row-preserving joins); bucket
+    sizes are counted there instead of recomputing ``df``.
+    """
+    base = df if counts_from is None else counts_from
+    if bucket_width is None:
+        bucket_width = auto_bucket_width(base, order_col)
     bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long")
     keyed = df.withColumn("__bucket", bucket)
-    counts = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__rows"))
+    counts = base.select(bucket.alias("__bucket")).groupBy("__bucket").agg(F.count(F.lit(1)).alias("__rows"))
     offsets = counts.select(
         "__bucket",
         F.coalesce(

@@ -9,12 +9,14 @@ final line types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import rules as R
 from ledgerline.operators.cancellations import pair_same_day_cancellations
-from ledgerline.operators.keys import first_occurrence_flags, lookup_join
+from ledgerline.operators.keys import first_occurrence_flags, join_on_keys
 from ledgerline.operators.lines import (
     FLAG_COLUMNS,
     NORMALIZED_COLUMNS,
@@ -25,6 +27,7 @@ from ledgerline.operators.lines import (
 from ledgerline.operators.ordering import dense_record_ids
 from ledgerline.operators.products import canonical_product_names
 from ledgerline.rules import RuleSet
+from ledgerline.session import new_run_dir
 
 RAW_WITH_ORDER = (R.ORDER_COLUMN,) + R.RAW_COLUMNS
 
@@ -46,32 +49,68 @@ INTERACTIVE_COLUMNS = (
 )
 
 
+Stage = Callable[[DataFrame, str], DataFrame]
+
+
+def shared_stage(spark: SparkSession) -> Stage:
+    """Materialize intermediate tables as Parquet in a fresh folder of the shared checkpoint dir.
+
+    Every step after the stage reads the written copy, so joins that read a
+    table twice (aggregate, then join back) do not recompute the chain below
+    it, and lineage restarts from storage if an executor is lost.
+    """
+    root = new_run_dir(spark, "stage")
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        path = f"{root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    return stage
+
+
 def with_duplicate_flags(lines: DataFrame) -> DataFrame:
     """is_duplicate on the ten raw columns and is_business_duplicate on the business key."""
     return first_occurrence_flags(lines, R.RAW_COLUMNS, R.BUSINESS_KEY, R.ORDER_COLUMN)
 
 
 def deduplicated_classified(raw: DataFrame, rules: RuleSet) -> DataFrame:
-    """Clean, numbered, normalized, flagged lines without exact repeats, with line types."""
+    """Clean, numbered, flagged lines without exact repeats, normalized and classified.
+
+    The keyed steps (duplicate flags, record ids) count and aggregate on the
+    raw scan, so the plans they duplicate below their joins are plain scans;
+    the text normalization runs once, in the parallel stage after the flag
+    join, and record ids are numbered last, before repeats are dropped.
+    """
     clean = clean_rows(raw)
-    numbered = dense_record_ids(clean, R.ORDER_COLUMN, "raw_record_id")
-    flagged = with_duplicate_flags(normalize_lines(numbered, rules))
-    return classify_line_type(flagged.filter(~F.col("is_duplicate")))
+    classified = classify_line_type(normalize_lines(with_duplicate_flags(clean), rules))
+    numbered = dense_record_ids(classified, R.ORDER_COLUMN, "raw_record_id", counts_from=clean)
+    return numbered.filter(~F.col("is_duplicate"))
 
 
-def lines_before_names(raw: DataFrame, rules: RuleSet) -> DataFrame:
-    """Deduplicated, classified lines after cancellation pairing."""
-    return pair_same_day_cancellations(deduplicated_classified(raw, rules))
+def lines_before_names(raw: DataFrame, rules: RuleSet, stage: Stage | None = None) -> DataFrame:
+    """Deduplicated, classified lines after cancellation pairing.
+
+    With ``stage`` the classified lines are materialized before pairing.
+    """
+    classified = deduplicated_classified(raw, rules)
+    if stage is not None:
+        classified = stage(classified, "classified_lines")
+    return pair_same_day_cancellations(classified)
 
 
 def attach_product_names(lines: DataFrame, names: DataFrame) -> DataFrame:
     """Left join of the canonical name per stock_code_norm, the NULL code matching the NULL row."""
-    return lookup_join(lines, names.select("stock_code_norm", "product_name_canonical"), ["stock_code_norm"])
+    return join_on_keys(lines, names.select("stock_code_norm", "product_name_canonical"), ["stock_code_norm"], "left")
+
 
+def audited_lines(raw: DataFrame, rules: RuleSet, stage: Stage | None = None) -> DataFrame:
+    """The audited layer: one row per clean, non-repeated line, in the documented column order.
 
-def audited_lines(raw: DataFrame, rules: RuleSet) -> DataFrame:
-    """The audited layer: one row per clean, non-repeated line, in the documented column order."""
-    paired = lines_before_names(raw, rules)
+    ``stage`` materializes the classified lines once (see :func:`shared_stage`);
+    without it the plan stays lazy and recomputes shared inputs per join.
+    """
+    paired = lines_before_names(raw, rules, stage)
     named = attach_product_names(paired, canonical_product_names(paired))
     return named.select(*AUDITED_COLUMNS)
 
@@ -79,5 +118,5 @@ def audited_lines(raw: DataFrame, rules: RuleSet) -> DataFrame:
 def interactive_audit_lines(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """Every raw line normalized, flagged and classified, with no quarantine,
     deduplication or pairing: the analyst's profiling view."""
-    flagged = with_duplicate_flags(normalize_lines(raw, rules))
-    return classify_line_type(flagged).select(*INTERACTIVE_COLUMNS)
+    flagged = with_duplicate_flags(raw)
+    return classify_line_type(normalize_lines(flagged, rules)).select(*INTERACTIVE_COLUMNS)

@@ -100,8 +100,12 @@ class AuditRun:
 
     # Interim layer ------------------------------------------------------------
 
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Materialize an intermediate table of the chain under this run's folder."""
+        return self.materialize("staging", name, df)
+
     def build_audited(self) -> DataFrame:
-        return audited_lines(self.raw, self.rules)
+        return audited_lines(self.raw, self.rules, stage=self.stage)
 
     @cached_property
     def audited(self) -> DataFrame:
