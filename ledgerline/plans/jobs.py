@@ -416,3 +416,56 @@ def export_bundle_job(spark: SparkSession, root: str) -> DataFrame:
     run = AuditRun(spark, root)
     tables = {name: run.mart(name) for name in MART_NAMES}
     return export_bundle(spark, tables, run.path("export", "bundle"), csv_copies=True)
+
+
+# Streaming -------------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> str:
+    from ledgerline.session import new_run_dir
+
+    return new_run_dir(spark, job)
+
+
+def stream_quarantine_split_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the export through the quarantine; return the quarantined table once all has arrived."""
+    from ledgerline.streaming import lines as S
+
+    out = _stream_dirs(spark, "stream_quarantine_split")
+    q = S.start_quarantine_split(
+        S.line_stream(spark, root, file_glob="invoice_lines.parquet"), f"{out}/rnd_filtered_rows", f"{out}/clean",
+        f"{out}/_checkpoint",
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/rnd_filtered_rows").drop(S.BATCH_COLUMN)
+
+
+def stream_deduplicated_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the export, dropping repeats of earlier clean lines; return the kept lines."""
+    from ledgerline.streaming import lines as S
+
+    out = _stream_dirs(spark, "stream_deduplicated_lines")
+    q = S.start_deduplicated_lines(
+        S.line_stream(spark, root, file_glob="invoice_lines.parquet"), f"{out}/lines", f"{out}/_checkpoint"
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/lines").drop(S.BATCH_COLUMN)
+
+
+def stream_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the daily summary current while the export streams in; return it at the end."""
+    from ledgerline.streaming import lines as S
+
+    inp = _inputs(spark, root)
+    out = _stream_dirs(spark, "stream_daily_summary")
+
+    def inputs_for(lines: DataFrame) -> Inputs:
+        return Inputs(lines, inp.country_aliases, inp.country_regions, inp.category_keywords,
+                      inp.operator_notes, inp.rules)
+
+    q = S.start_daily_summary(
+        S.line_stream(spark, root, file_glob="invoice_lines.parquet"), inputs_for, f"{out}/bronze", f"{out}/summary",
+        f"{out}/work", f"{out}/_checkpoint",
+    )
+    q.awaitTermination()
+    return S.read_summary(spark, f"{out}/summary")
