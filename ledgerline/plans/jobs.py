@@ -469,3 +469,33 @@ def stream_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
     )
     q.awaitTermination()
     return S.read_summary(spark, f"{out}/summary")
+
+
+# Incremental upkeep ----------------------------------------------------------------------------
+
+INCREMENTAL_SLICES = 4
+
+
+def _incremental(spark: SparkSession, root: str):
+    from ledgerline.plans.incremental import IncrementalAudit, slice_bounds
+    from ledgerline.session import new_run_dir
+
+    inp = _inputs(spark, root)
+    inc = IncrementalAudit(spark, inp, new_run_dir(spark, "incremental"))
+    inc.run(inp.lines, slice_bounds(inp.lines, INCREMENTAL_SLICES))
+    return inc
+
+
+def incremental_audit_append_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the export in consecutive slices to an audited table; return the final table."""
+    inc = _incremental(spark, root)
+    return inc.audited().select(
+        R.ORDER_COLUMN, "raw_record_id", "stock_code_norm", "description_norm", "country_norm", "channel_norm",
+        "customer_id_norm", "line_amount", "is_business_duplicate", "line_type", "is_service_line",
+        "product_name_canonical",
+    )
+
+
+def customer_dim_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the customer table slice by slice; return the final table."""
+    return _incremental(spark, root).customers()
