@@ -344,6 +344,38 @@ SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER)
   d1 <> last_day(d1) AND date_trunc('month', date) = date_trunc('month', d1) AS is_last_incomplete_month
 FROM days"""
 
+# The text export typed as the raw schema, appended after the main export,
+# audited as one source; line types per source.
+COMBINED_EXPORT_AUDIT_SQL = f"""WITH
+main_lines AS (SELECT source_order, {RAW_COLS} FROM invoice_lines),
+text_parsed AS (
+  SELECT line_no, invoice, stock_code, description, country, channel,
+    CASE WHEN NOT isnan(TRY_CAST(quantity AS DOUBLE)) THEN TRY_CAST(quantity AS DOUBLE) END AS q,
+    CASE WHEN invoice_date IS NOT NULL AND trim(invoice_date) <> '' THEN TRY_CAST(invoice_date AS TIMESTAMP) END AS ts,
+    (invoice_date IS NOT NULL AND trim(invoice_date) <> '' AND TRY_CAST(invoice_date AS TIMESTAMP) IS NULL) AS bad_date,
+    CASE WHEN NOT isnan(TRY_CAST(price AS DOUBLE)) THEN TRY_CAST(price AS DOUBLE) END AS p,
+    CASE WHEN NOT isnan(TRY_CAST(customer_id AS DOUBLE)) THEN TRY_CAST(customer_id AS DOUBLE) END AS c,
+    CASE WHEN rnd IN ('True', 'true') THEN true WHEN rnd IN ('False', 'false') THEN false END AS r,
+    (rnd IS NOT NULL AND trim(rnd) <> '' AND rnd NOT IN ('True', 'true', 'False', 'false')) AS bad_rnd
+  FROM invoice_export_text
+),
+text_typed AS (
+  SELECT line_no, invoice, stock_code, description, CAST(q AS BIGINT) AS quantity, ts AS invoice_date,
+    p AS price, c AS customer_id, country, channel, r AS rnd
+  FROM text_parsed
+  WHERE NOT coalesce(q <> floor(q), false) AND NOT bad_date AND NOT bad_rnd
+),
+last_main AS (SELECT coalesce(max(source_order), -1) AS last FROM main_lines),
+invoice_lines AS (
+  SELECT source_order, {RAW_COLS} FROM main_lines
+  UNION ALL
+  SELECT last + row_number() OVER (ORDER BY line_no), {RAW_COLS} FROM text_typed, last_main
+),
+{AUDIT_CTES}
+SELECT CASE WHEN source_order > (SELECT last FROM last_main) THEN 'invoice_export_text' ELSE 'invoice_lines' END AS source,
+  line_type, count(*) AS row_count, coalesce(sum(line_amount), 0) AS line_amount_sum
+FROM audited GROUP BY 1, 2"""
+
 ORACLE_SQL: dict[str, str] = {
     "audited_lines": AUDITED_LINES_SQL,
     "line_type_summary": LINE_TYPE_SUMMARY_SQL,
@@ -359,4 +391,5 @@ ORACLE_SQL: dict[str, str] = {
     "fact_service_lines": FACT_SERVICE_LINES_SQL,
     "fact_daily_summary": FACT_DAILY_SUMMARY_SQL,
     "invoice_totals": INVOICE_TOTALS_SQL,
+    "combined_export_audit": COMBINED_EXPORT_AUDIT_SQL,
 }
