@@ -209,3 +209,66 @@ def quality_trend_by_month(raw: DataFrame, flagged_clean: DataFrame, audited: Da
         F.count_if(aud & (F.col("line_type") == "unknown")).alias("unknown_lines"),
         F.count_if(aud & (F.col("line_type") == "cancelled_sale")).alias("cancelled_lines"),
     )
+
+
+# Checks -----------------------------------------------------------------------------------------
+
+RECONCILED_MEASURES = (
+    "sales_amount",
+    "sales_quantity",
+    "returns_amount_abs",
+    "shipping_amount",
+    "discounts_amount_abs",
+    "cancelled_sales_amount",
+)
+
+
+def daily_summary_reconciliation(summary: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
+    """Per day and measure, the daily summary's total against the same total from the line facts.
+
+    Both sides sum the same two-place line amounts in whole cents, so a
+    correct rollup matches exactly; a difference means lines were lost or
+    counted twice between the facts and the summary. Each side is reduced to
+    one row per day before the two are joined, so the join is over days only.
+    """
+    t = F.col("line_type")
+    amount = F.col("line_amount")
+    lines = None
+    for df in facts.values():
+        part = df.select("invoice_date", "line_type", "quantity", "line_amount")
+        lines = part if lines is None else lines.unionByName(part)
+    from_facts = lines.groupBy("invoice_date").agg(
+        sum_rounded(F.when(t == "sale", amount)).alias("sales_amount"),
+        F.coalesce(F.sum(F.when(t == "sale", F.col("quantity"))), F.lit(0)).cast("double").alias("sales_quantity"),
+        negate(sum_rounded(F.when(t == "return", amount))).alias("returns_amount_abs"),
+        sum_rounded(F.when(t == "shipping", amount)).alias("shipping_amount"),
+        negate(sum_rounded(F.when(t == "discount", amount))).alias("discounts_amount_abs"),
+        sum_rounded(F.when((t == "cancelled_sale") & (amount > 0), amount)).alias("cancelled_sales_amount"),
+    )
+    quantity = F.coalesce(F.sum(F.col("sales_quantity")), F.lit(0)).cast("double").alias("sales_quantity")
+    from_summary = summary.groupBy("invoice_date").agg(
+        *[quantity if m == "sales_quantity" else sum_rounded(F.col(m)).alias(m) for m in RECONCILED_MEASURES]
+    )
+
+    def long(df: DataFrame, value: str) -> DataFrame:
+        return df.unpivot("invoice_date", list(RECONCILED_MEASURES), "measure", value)
+
+    a = long(from_summary, "summary_total").alias("a")
+    b = long(from_facts, "fact_total").alias("b")
+    cond = F.col("a.invoice_date").eqNullSafe(F.col("b.invoice_date")) & (F.col("a.measure") == F.col("b.measure"))
+    joined = a.join(b, cond, "full").select(
+        F.coalesce(F.col("a.invoice_date"), F.col("b.invoice_date")).alias("invoice_date"),
+        F.coalesce(F.col("a.measure"), F.col("b.measure")).alias("measure"),
+        "summary_total",
+        "fact_total",
+    )
+    s = F.coalesce(F.col("summary_total"), F.lit(0.0))
+    f = F.coalesce(F.col("fact_total"), F.lit(0.0))
+    return joined.select(
+        "invoice_date",
+        "measure",
+        s.alias("summary_total"),
+        f.alias("fact_total"),
+        round_half_even(s - f).alias("difference"),
+        (cents(s) == cents(f)).alias("matches"),
+    )

@@ -401,6 +401,13 @@ def combined_export_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return line_types_by_source(run.audited, inp.lines)
 
 
+def daily_summary_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and measure, the written daily summary against the written line facts."""
+    run = AuditRun(spark, root)
+    facts = {n: run.mart(n) for n in FACT_NAMES}
+    return RP.daily_summary_reconciliation(run.mart("fact_daily_summary"), facts)
+
+
 def bi_csv_export_job(spark: SparkSession, root: str) -> DataFrame:
     """Write dim_customer as BI CSV and return its data lines read back as text."""
     run = AuditRun(spark, root)
