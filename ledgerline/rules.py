@@ -1,6 +1,6 @@
 """The audit's business rules: fixed code lists plus the four rule tables.
 
-Code lists and labels below are part of the output contract and are stated
+Code lists and labels below decide what the output tables hold and are stated
 as plain values. Country aliases, regions, category keywords and operator
 notes are data: they are read from rule tables and compiled once into column
 expressions (map literals, ``isin`` lists and one regex per category), so the

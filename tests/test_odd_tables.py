@@ -8,7 +8,7 @@ from ledgerline.operators import facts as FX
 from ledgerline.operators import profiling as P
 from ledgerline.operators.products import canonical_product_names, product_categories
 from ledgerline.plans import jobs
-from ledgerline.plans.reference_sql import ORACLE_SQL
+from ledgerline.plans.duckdb_statements import ORACLE_SQL
 from ledgerline.plans.run import FACT_NAMES, AuditRun
 
 
@@ -39,7 +39,7 @@ def _result(run, root, name):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_odd_tables_match_reference_sql(run, root, name):
+def test_odd_tables_match_duckdb_statements(run, root, name):
     df = _result(run, root, name)
     cols, expected = duckdb_rows(ORACLE_SQL[name], root)
     assert cols == df.columns
