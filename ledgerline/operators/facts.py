@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import rules as R
-from ledgerline.functions.money import negate, pct, round_half_even, sum_rounded
+from ledgerline.functions.money import cents, negate, pct, round_half_even, sum_rounded
 from ledgerline.operators.calendar import year_month
 from ledgerline.operators.keys import join_on_keys, lookup_join
 
@@ -156,17 +156,35 @@ def daily_summary(fact_lines_all: DataFrame, dim_product: DataFrame, dim_country
         dim_product,
     )
     keys = ["invoice_date", "country_name", "channel", "product_category"]
-    summary = feeding.groupBy(*keys).agg(
-        round_half_even(sum_rounded(F.when(is_sale, amount))).alias("sales_amount"),
-        F.count_distinct(F.when(is_sale, F.col("invoice_id"))).alias("sales_orders"),
-        F.count_distinct(F.when(is_sale, F.col("customer_id"))).alias("sales_customers"),
-        F.coalesce(F.sum(F.when(is_sale, F.col("quantity"))), F.lit(0)).cast("long").alias("sales_quantity"),
-        round_half_even(negate(sum_rounded(F.when(is_return, amount)))).alias("returns_amount_abs"),
-        F.count_distinct(F.when(is_return, F.col("invoice_id"))).alias("returns_orders"),
-        round_half_even(sum_rounded(F.when(is_shipping, amount))).alias("shipping_amount"),
-        round_half_even(negate(sum_rounded(F.when(is_discount, amount)))).alias("discounts_amount_abs"),
-        round_half_even(sum_rounded(F.when(is_cancel, amount))).alias("cancelled_sales_amount"),
-        F.count_distinct(F.when(is_cancel, F.col("invoice_id"))).alias("cancelled_sales_orders"),
+    # One row per (group, invoice, customer) first: money in whole cents, kinds
+    # as flags. The distinct counts below then expand these rows, not lines.
+    per_invoice = feeding.groupBy(*keys, "invoice_id", "customer_id").agg(
+        F.sum(cents(F.when(is_sale, amount))).alias("sale_cents"),
+        F.sum(F.when(is_sale, F.col("quantity"))).alias("sale_quantity"),
+        F.sum(cents(F.when(is_return, amount))).alias("return_cents"),
+        F.sum(cents(F.when(is_shipping, amount))).alias("shipping_cents"),
+        F.sum(cents(F.when(is_discount, amount))).alias("discount_cents"),
+        F.sum(cents(F.when(is_cancel, amount))).alias("cancel_cents"),
+        F.max(is_sale).alias("has_sale"),
+        F.max(is_return).alias("has_return"),
+        F.max(is_cancel).alias("has_cancel"),
+    )
+
+    def money(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("double") / F.lit(100.0)
+
+    invoice = F.col("invoice_id")
+    summary = per_invoice.groupBy(*keys).agg(
+        round_half_even(money("sale_cents")).alias("sales_amount"),
+        F.count_distinct(F.when(F.col("has_sale"), invoice)).alias("sales_orders"),
+        F.count_distinct(F.when(F.col("has_sale"), F.col("customer_id"))).alias("sales_customers"),
+        F.coalesce(F.sum("sale_quantity"), F.lit(0)).cast("long").alias("sales_quantity"),
+        round_half_even(negate(money("return_cents"))).alias("returns_amount_abs"),
+        F.count_distinct(F.when(F.col("has_return"), invoice)).alias("returns_orders"),
+        round_half_even(money("shipping_cents")).alias("shipping_amount"),
+        round_half_even(negate(money("discount_cents"))).alias("discounts_amount_abs"),
+        round_half_even(money("cancel_cents")).alias("cancelled_sales_amount"),
+        F.count_distinct(F.when(F.col("has_cancel"), invoice)).alias("cancelled_sales_orders"),
     )
     regions = dim_country.select("country_name", "region")
     out = lookup_join(summary, regions, ["country_name"], how="left").withColumns(
