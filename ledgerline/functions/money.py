@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(38,10)"
+# Wide decimal in which raw amounts are summed exactly.
+EXACT_DECIMAL = "decimal(38,10)"
 
 
 def round_half_even(c: Column, places: int = 2) -> Column:
@@ -36,7 +37,7 @@ def sum_rounded(c: Column) -> Column:
 
 def sum_exact(c: Column) -> Column:
     """Order-independent sum of raw doubles, NULLs skipped, 0 when all are NULL."""
-    return F.coalesce(F.sum(c.cast(_EXACT)), F.lit(0).cast(_EXACT)).cast("double")
+    return F.coalesce(F.sum(c.cast(EXACT_DECIMAL)), F.lit(0).cast(EXACT_DECIMAL)).cast("double")
 
 
 def negate(c: Column) -> Column:

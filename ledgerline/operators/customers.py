@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import rules as R
-from ledgerline.functions.money import round_half_even, sum_exact
+from ledgerline.functions.money import EXACT_DECIMAL, round_half_even
 from ledgerline.operators.keys import mode_of
 from ledgerline.operators.quantiles import exact_quantiles
 
@@ -39,19 +39,32 @@ def _sale():
 
 
 def customer_activity(audited: DataFrame) -> DataFrame:
-    """Per customer_id_norm (ANONYMOUS included): dates, counts, sales value and return flag."""
-    revenue = round_half_even(sum_exact(F.when(_sale(), F.col("line_amount"))))
+    """Per customer_id_norm (ANONYMOUS included): dates, counts, sales value and return flag.
+
+    Lines are first reduced to one row per (customer, invoice, country), with
+    sale value summed as an exact decimal, so the distinct counts expand
+    those rows rather than every line.
+    """
+    per_invoice = audited.groupBy(F.col("customer_id_norm").alias("customer_id"), "invoice", "country_norm").agg(
+        F.min("invoice_date").alias("first_at"),
+        F.max("invoice_date").alias("last_at"),
+        F.sum(F.when(_sale(), F.col("line_amount")).cast(EXACT_DECIMAL)).alias("sale_value"),
+        F.sum(F.when(_sale(), F.col("quantity"))).alias("sale_quantity"),
+        F.max(_sale()).alias("has_sale"),
+        F.max((F.col("line_type") == "return").cast("int")).alias("has_return"),
+    )
+    revenue = round_half_even(F.coalesce(F.sum("sale_value"), F.lit(0).cast(EXACT_DECIMAL)).cast("double"))
     return (
-        audited.groupBy(F.col("customer_id_norm").alias("customer_id"))
+        per_invoice.groupBy("customer_id")
         .agg(
-            F.to_date(F.min("invoice_date")).alias("first_invoice_date"),
-            F.to_date(F.max("invoice_date")).alias("last_invoice_date"),
+            F.to_date(F.min("first_at")).alias("first_invoice_date"),
+            F.to_date(F.max("last_at")).alias("last_invoice_date"),
             F.count_distinct("invoice").alias("invoice_count"),
             F.count_distinct("country_norm").alias("country_count"),
             revenue.alias("total_revenue"),
-            F.coalesce(F.sum(F.when(_sale(), F.col("quantity"))), F.lit(0)).cast("long").alias("total_quantity"),
-            F.count_distinct(F.when(_sale(), F.col("invoice"))).alias("order_count"),
-            F.max((F.col("line_type") == "return").cast("int")).alias("has_returns"),
+            F.coalesce(F.sum("sale_quantity"), F.lit(0)).cast("long").alias("total_quantity"),
+            F.count_distinct(F.when(F.col("has_sale"), F.col("invoice"))).alias("order_count"),
+            F.max("has_return").alias("has_returns"),
         )
         .withColumn(
             "avg_order_value",
