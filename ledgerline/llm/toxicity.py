@@ -122,7 +122,8 @@ def fitted(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     found = rows.select("doc_id", "toxic", hashed("text").alias("terms")).toPandas().sort_values("doc_id", kind="stable")
     model = FactorizationMachine()
     if len(found):
-        model.fit(found["terms"].tolist(), (found["toxic"].to_numpy() > 0).astype(np.float32))
+        rows = [np.array(row, dtype=np.int32) for row in found["terms"]]
+        model.fit(rows, (found["toxic"].to_numpy() > 0).astype(np.float32))
     return model
 
 

@@ -135,9 +135,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 10, shard_
     node of a graph, which stands for its smallest ids, as many as a query can need.
     """
     rows = usable(vectors).distinct()
-    copies = Window.partitionBy("copy").orderBy("vec_id")
+    copies = Window.partitionBy("copy", "copy2").orderBy("vec_id")
     placed = (
-        rows.withColumn("copy", F.hash("embedding").cast("long") * F.lit(2**31) + F.xxhash64("embedding"))
+        rows.select("*", F.xxhash64("embedding").alias("copy"), F.hash("embedding").alias("copy2"))
         .withColumn("place", F.row_number().over(copies))
         .filter(F.col("place") <= neighbours + 1)
     )
