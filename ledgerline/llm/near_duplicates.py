@@ -22,7 +22,7 @@ from ledgerline.session import new_run_dir
 WORDS = 5
 #: Least share of words that an alignment leaves as they are.
 SIMILARITY = 0.8
-SKETCHES, TAKEN = 24, 3
+SKETCHES, TAKEN = 28, 5
 _LAST = np.uint64(2**64 - 1)
 
 
@@ -109,6 +109,14 @@ def word_edits(a: np.ndarray, b: np.ndarray, budget: int) -> int | None:
     return None
 
 
+def common_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two texts share, in any order; the rest of the longer one takes at least an edit each."""
+    words, counts = np.unique(a, return_counts=True)
+    others, other_counts = np.unique(b, return_counts=True)
+    _, i, j = np.intersect1d(words, others, assume_unique=True, return_indices=True)
+    return int(np.minimum(counts[i], other_counts[j]).sum())
+
+
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose words agree in at least ``SIMILARITY`` of their places."""
 
@@ -117,7 +125,9 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         out = []
         for x, y in zip(left, right):
             a, b = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-            out.append(word_edits(a, b, int((1 - SIMILARITY) * max(len(a), len(b)) + 1e-9)) is not None)
+            size = max(len(a), len(b))
+            budget = int((1 - SIMILARITY) * size + 1e-9)
+            out.append(size - common_words(a, b) <= budget and word_edits(a, b, budget) is not None)
         return pd.Series(out, dtype=bool)
 
     left = texts.select(F.col("id").alias("a"), F.col("content").alias("left"))
@@ -130,7 +140,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
     A class holds the documents that links connect; a link is an alignment that
     keeps at least 80% of the words. Letter case and punctuation don't count. A
-    null text or one without words is alone in its class. Shorter texts than seven words match
+    null text or one without words is alone in its class. Shorter texts than nine words match
     only if all their words are equal. Documents without an id are left out. If an
     id occurs with several texts, its class joins those of all of them.
     """
