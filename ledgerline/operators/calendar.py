@@ -73,8 +73,8 @@ class MissingCountryError(ValueError):
     """Raised when fact countries are absent from the country dimension."""
 
 
-def check_countries(audited: DataFrame, dim_country: DataFrame, max_listed: int = 1000) -> None:
+def check_countries(audited: DataFrame, dim_country: DataFrame) -> None:
     """Fail, naming the missing countries in ascending order, if any fact country is unknown."""
-    missing = [r[0] for r in missing_countries(audited, dim_country).orderBy("country_name").limit(max_listed).collect()]
+    missing = [r[0] for r in missing_countries(audited, dim_country).orderBy("country_name").collect()]
     if missing:
         raise MissingCountryError("countries missing from dim_country: " + ", ".join(missing))

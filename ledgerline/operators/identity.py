@@ -1,12 +1,8 @@
 """Product identity: stock codes linked through shared descriptions, transitively.
 
 The graph is bipartite (codes and real descriptions, one edge per distinct
-pair seen on an audited line). Components are found by iterated minimum-label
-propagation with DataFrame joins and aggregations: every code starts as its
-own label, each description takes the smallest label of its codes, each code
-the smallest label of its descriptions, until no label changes. Each round is
-a shuffle of the edge table, never of the lines; lineage is cut every round
-by a reliable checkpoint, so a lost executor recomputes one round only.
+pair seen on an audited line). Its components are found from the edge table,
+so the lines are shuffled only once.
 """
 
 from __future__ import annotations
@@ -14,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.components import connected_components
+
 
 def product_edges(audited: DataFrame) -> DataFrame:
     """Distinct (code, description) links: non-NULL code, non-placeholder description."""
@@ -26,35 +24,25 @@ def product_edges(audited: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_codes(edges: DataFrame, codes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(code, component) with component = smallest code reachable through shared descriptions."""
-    labels = codes.select("code", F.col("code").alias("label"))
-    for _ in range(max_rounds):
-        desc_labels = (
-            edges.join(labels, "code").groupBy("descr").agg(F.min("label").alias("dlabel"))
-        )
-        via_desc = edges.join(desc_labels, "descr").groupBy("code").agg(F.min("dlabel").alias("nlabel"))
-        updated = (
-            labels.join(via_desc, "code", "left")
-            .select("code", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
-                    (F.coalesce(F.col("nlabel"), F.col("label")) < F.col("label")).alias("changed"))
-            .checkpoint()
-        )
-        labels = updated.select("code", "label")
-        if updated.filter(F.col("changed")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"product components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component_id")
+def connected_codes(edges: DataFrame, codes: DataFrame) -> DataFrame:
+    """(code, component_id) with component_id = smallest code reachable through shared descriptions."""
+    # Codes sort before descriptions, so the least node of a component is a code.
+    nodes = edges.select(
+        F.struct(F.lit(0).alias("kind"), F.col("code").alias("name")).alias("a"),
+        F.struct(F.lit(1).alias("kind"), F.col("descr").alias("name")).alias("b"),
+    )
+    found = connected_components(nodes).filter("node.kind = 0")
+    linked = found.select(F.col("node.name").alias("code"), F.col("component.name").alias("component_id"))
+    return codes.join(linked, "code", "left").select("code", F.coalesce("component_id", "code").alias("component_id"))
 
 
-def product_identity_components(audited: DataFrame, max_rounds: int = 100) -> DataFrame:
+def product_identity_components(audited: DataFrame) -> DataFrame:
     """One row per non-NULL stock_code_norm with its component and the component's sizes."""
-    edges = product_edges(audited).checkpoint()
+    edges = product_edges(audited)
     codes = audited.filter(F.col("stock_code_norm").isNotNull()).select(
         F.col("stock_code_norm").alias("code")
     ).distinct()
-    comp = connected_codes(edges, codes, max_rounds)
+    comp = connected_codes(edges, codes)
     code_counts = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_codes"))
     desc_counts = (
         edges.join(comp, "code")

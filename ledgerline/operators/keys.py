@@ -97,24 +97,6 @@ def mode_of(value_col: Column, count_col: Column) -> Column:
     ]
 
 
-DEFAULT_LOOKUP_ROWS = 500_000
-
-
-def fits_broadcast(table: DataFrame, max_rows: int = DEFAULT_LOOKUP_ROWS) -> bool:
-    """Whether a lookup table is at most ``max_rows`` rows (runs a bounded count)."""
-    return table.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(
-    lines: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    max_rows: int = DEFAULT_LOOKUP_ROWS,
-) -> DataFrame:
-    """NULL-safe join of a dimension onto lines, broadcast only when its size is checked small.
-
-    Above ``max_rows`` rows the join falls back to a shuffle join that
-    adaptive execution may still re-plan.
-    """
-    return join_on_keys(lines, table, keys, how=how, broadcast=fits_broadcast(table, max_rows))
+def lookup_join(lines: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """NULL-safe join of a dimension onto lines; adaptive execution broadcasts it if its measured size is small."""
+    return join_on_keys(lines, table, keys, how=how, broadcast=False)

@@ -106,12 +106,12 @@ def top_products_by_month(sales: DataFrame, dim_product: DataFrame, top_n: int =
 
 def cancellation_share_by_country(sales: DataFrame, service: DataFrame, dim_country: DataFrame) -> DataFrame:
     """Sales against same-day cancelled value per country."""
-    cancelled = (F.col("line_type") == "cancelled_sale") & (F.col("line_amount") > 0)
-    lines = _union(sales, service.filter(cancelled), cols=["country_name", "line_amount", "line_type"])
+    cancelled = ~_sale() & (F.col("line_amount") > 0)
+    lines = _union(sales, service.filter(F.col("line_type") == "cancelled_sale"), cols=["country_name", "line_amount", "line_type"])
     out = lines.groupBy("country_name").agg(
         _money(F.when(_sale(), F.col("line_amount"))).alias("sales_amount"),
-        _money(F.when(~_sale(), F.col("line_amount"))).alias("cancelled_amount"),
-        F.count_if(~_sale()).alias("cancelled_lines"),
+        _money(F.when(cancelled, F.col("line_amount"))).alias("cancelled_amount"),
+        F.count_if(cancelled).alias("cancelled_lines"),
     )
     out = lookup_join(out, dim_country.select("country_name", "region"), ["country_name"], how="left")
     return out.select(

@@ -35,8 +35,9 @@ from ledgerline.operators.flag_model import flag_features, train_flag_model
 from ledgerline.operators.identity import product_identity_components
 from ledgerline.operators.quantiles import approx_quantiles
 from ledgerline.plans.run import FACT_NAMES, AuditRun
+from ledgerline.session import new_run_dir
 from ledgerline.sources.sinks import export_bundle, read_back, read_bi_csv, write_bi_csv, write_parquet
-from ledgerline.sources.tables import Inputs, load_inputs, read_text_export, table_path
+from ledgerline.sources.tables import RAW_LINE_SCHEMA, Inputs, load_inputs, read_text_export, table_path
 from ledgerline.sources.typed_ingest import rejected_lines, typed_lines
 
 
@@ -372,7 +373,8 @@ def rnd_flag_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Train the flag model on known flags and score every raw line."""
     inp = _inputs(spark, root)
     interactive = interactive_audit_lines(inp.lines, inp.rules)
-    features = flag_features(inp.lines.join(interactive, R.ORDER_COLUMN)).checkpoint()
+    staged = f"{new_run_dir(spark, 'rnd_flag_model')}/features"
+    features = read_back(spark, write_parquet(flag_features(inp.lines.join(interactive, R.ORDER_COLUMN)), staged))
     model = train_flag_model(features)
     return model.score(features).withColumn("holdout_auc", F.lit(model.holdout_auc))
 
@@ -382,8 +384,6 @@ def rnd_flag_model_job(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Type the text export; write the typed table and the reject table; return the typed rows."""
-    from ledgerline.session import new_run_dir
-
     text = read_text_export(spark, table_path(root, "invoice_export_text"))
     out = new_run_dir(spark, "typed_ingest")
     write_parquet(rejected_lines(text), f"{out}/rejects")
@@ -429,8 +429,6 @@ def export_bundle_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_dirs(spark: SparkSession, job: str) -> str:
-    from ledgerline.session import new_run_dir
-
     return new_run_dir(spark, job)
 
 
@@ -440,11 +438,11 @@ def stream_quarantine_split_job(spark: SparkSession, root: str) -> DataFrame:
 
     out = _stream_dirs(spark, "stream_quarantine_split")
     q = S.start_quarantine_split(
-        S.line_stream(spark, root, file_glob="invoice_lines.parquet"), f"{out}/rnd_filtered_rows", f"{out}/clean",
+        S.line_stream(spark, table_path(root, "invoice_lines")), f"{out}/rnd_filtered_rows", f"{out}/clean",
         f"{out}/_checkpoint",
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/rnd_filtered_rows").drop(S.BATCH_COLUMN)
+    return spark.read.schema(RAW_LINE_SCHEMA).parquet(f"{out}/rnd_filtered_rows").select(RAW_LINE_SCHEMA.names)
 
 
 def stream_deduplicated_lines_job(spark: SparkSession, root: str) -> DataFrame:
@@ -453,7 +451,7 @@ def stream_deduplicated_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
     out = _stream_dirs(spark, "stream_deduplicated_lines")
     q = S.start_deduplicated_lines(
-        S.line_stream(spark, root, file_glob="invoice_lines.parquet"), f"{out}/lines", f"{out}/_checkpoint"
+        S.line_stream(spark, table_path(root, "invoice_lines")), f"{out}/lines", f"{out}/_checkpoint"
     )
     q.awaitTermination()
     return spark.read.parquet(f"{out}/lines").drop(S.BATCH_COLUMN)
@@ -471,7 +469,7 @@ def stream_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
                       inp.operator_notes, inp.rules)
 
     q = S.start_daily_summary(
-        S.line_stream(spark, root, file_glob="invoice_lines.parquet"), inputs_for, f"{out}/bronze", f"{out}/summary",
+        S.line_stream(spark, table_path(root, "invoice_lines")), inputs_for, f"{out}/bronze", f"{out}/summary",
         f"{out}/work", f"{out}/_checkpoint",
     )
     q.awaitTermination()
@@ -485,8 +483,6 @@ INCREMENTAL_SLICES = 4
 
 def _incremental(spark: SparkSession, root: str):
     from ledgerline.plans.incremental import IncrementalAudit, slice_bounds
-    from ledgerline.session import new_run_dir
-
     inp = _inputs(spark, root)
     inc = IncrementalAudit(spark, inp, new_run_dir(spark, "incremental"))
     inc.run(inp.lines, slice_bounds(inp.lines, INCREMENTAL_SLICES))

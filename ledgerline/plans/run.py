@@ -72,6 +72,7 @@ class AuditRun:
         output_root: str | None = None,
     ) -> None:
         self.spark = spark
+        self.source = inputs if isinstance(inputs, str) else None
         self.inputs = load_inputs(spark, inputs) if isinstance(inputs, str) else inputs
         self.output_root = (output_root or new_run_dir(spark, "audit")).rstrip("/")
         self._written: dict[str, DataFrame] = {}
@@ -161,7 +162,7 @@ class AuditRun:
     def check_countries(self) -> None:
         """Fail before any fact is written if a line's country is missing from dim_country."""
         if not self._countries_checked:
-            check_countries(self.audited, self.mart("dim_country"))
+            check_countries(self.audited, self.build_dim_country())
             self._countries_checked = True
 
     # QA tables ---------------------------------------------------------------
@@ -207,9 +208,9 @@ class AuditRun:
         summary = self.materialize("reports", "run_summary", self.build_run_summary())
         record = summary.select(
             "*",
+            F.lit(self.source).alias("source"),
             F.lit(self.output_root).alias("output_root"),
-            F.lit(",".join(("interim/audited_lines",) + tuple(f"processed/{m}" for m in MART_NAMES)
-                           + tuple(f"qa/{q}" for q in QA_NAMES))).alias("tables"),
+            F.lit(",".join(t for t in self._written if not t.startswith("staging/"))).alias("tables"),
         )
         write_summary_json(record, self.path("reports", "run_summary_json"))
         return summary
@@ -219,7 +220,6 @@ class AuditRun:
     def run(self) -> DataFrame:
         """Write every table of the run; return (table_name, layer, row_count, column_count)."""
         written: list[tuple[str, str, DataFrame]] = [("audited_lines", "interim", self.audited)]
-        self.mart("dim_country")
         self.check_countries()
         for m in MART_NAMES:
             written.append((m, "processed", self.mart(m)))

@@ -29,9 +29,10 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", **con
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    The folder the session names is used as it is. Only when nothing is set
-    (a local test session) is a folder under the local temp dir chosen and
-    registered as the context's checkpoint folder.
+    The folder the session names is used as it is. Only when nothing is set and
+    the session is local is a folder under the local temp dir chosen and
+    registered as the context's checkpoint folder; on a cluster, whose executors
+    would not see it, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -39,6 +40,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="ledgerline-ckpt-")

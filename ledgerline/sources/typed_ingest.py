@@ -34,20 +34,25 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == F.lit(""))
 
 
+#: A number with an optional sign, decimal point and exponent; a bare suffix such as the d of 12d is no part of one.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+#: A full date and time, with up to six fractional digits.
+DATE_TIME = r"^\s*\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\s*$"
+
+
 def _number(c: Column) -> Column:
-    d = c.try_cast("double")
-    return F.when(~F.isnan(d), d)
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
 
 
 def typed_columns(text: DataFrame) -> DataFrame:
     """Parsed values plus ``reject_reason`` (NULL for rows that type cleanly)."""
     q_num = _number(F.col("quantity"))
     q_fraction = q_num.isNotNull() & (q_num != F.floor(q_num))
-    ts = F.col("invoice_date").try_cast("timestamp_ntz")
+    ts = F.when(F.col("invoice_date").rlike(DATE_TIME), F.col("invoice_date").try_cast("timestamp_ntz"))
     bad_date = ~_blank(F.col("invoice_date")) & ts.isNull()
     rnd_text = F.col("rnd")
     rnd = F.when(rnd_text.isin(*TRUE_TEXT), F.lit(True)).when(rnd_text.isin(*FALSE_TEXT), F.lit(False))
-    bad_rnd = ~_blank(rnd_text) & rnd.isNull()
+    bad_rnd = rnd_text.isNotNull() & (rnd_text != "") & rnd.isNull()
     reason = (
         F.when(q_fraction, F.lit("quantity"))
         .when(bad_date, F.lit("invoice_date"))
