@@ -22,19 +22,14 @@ from ledgerline.sources.tables import RAW_LINE_SCHEMA
 BATCH_COLUMN = "batch_id"
 
 
-def line_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
-) -> DataFrame:
-    """Raw export lines as a stream over the Parquet files arriving in ``folder``.
-
-    ``file_glob`` restricts the stream to matching file names.
-    """
+def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw export lines as a stream over the Parquet files at ``path``, a folder that they arrive in or one file."""
     reader = spark.readStream.schema(RAW_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    # As a pattern that only this path matches, since a stream takes a plain path for a folder.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
