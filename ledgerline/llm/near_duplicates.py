@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.codepoints import SpanHashes, batches, joined, mixed, word_spans
@@ -33,6 +33,18 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return SpanHashes(codes).of(starts, ends), np.searchsorted(starts, offsets)
 
 
+def labelled(kmers: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The k-mers of several texts, each hashed with how often it occurred before in its own text."""
+    own = kmers + owner.astype(np.uint64)
+    order = np.argsort(own, kind="stable")
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = own[order][1:] != own[order][:-1]
+    run = np.flatnonzero(new)
+    occurrence = np.empty(len(order), dtype=np.uint64)
+    occurrence[order] = np.arange(len(order)) - np.repeat(run, np.diff(np.append(run, len(order))))
+    return mixed(kmers + occurrence * np.uint64(0x632BE59BD9B4E019))
+
+
 def sketches(texts: list[str]) -> pd.DataFrame:
     """For each text its number of words, a 128-bit key of them, and its sketches; a text without words has none."""
     words, bounds = _words(texts)
@@ -50,14 +62,7 @@ def sketches(texts: list[str]) -> pd.DataFrame:
         at = np.repeat(begin[rich] - first, sizes) + np.arange(sizes.sum())
         owner = np.repeat(np.arange(len(rich)), sizes)
         kmers = whole.of(at, at + WORDS)
-        labelled = kmers + owner.astype(np.uint64)
-        order = np.argsort(labelled, kind="stable")
-        new = np.ones(len(order), dtype=bool)
-        new[1:] = labelled[order][1:] != labelled[order][:-1]
-        occurrence = np.empty(len(order), dtype=np.uint64)
-        run = np.flatnonzero(new)
-        occurrence[order] = np.arange(len(order)) - np.repeat(run, np.diff(np.append(run, len(order))))
-        kmers = mixed(kmers + occurrence * np.uint64(0x632BE59BD9B4E019))
+        kmers = labelled(kmers, owner)
         for s in range(SKETCHES):
             rank = kmers * np.uint64(2 * int(mixed(np.array([s + 1], np.uint64))[0] >> np.uint64(1)) + 1)
             picked = np.empty((len(rich), TAKEN), dtype=np.int64)
@@ -135,11 +140,57 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(similar("left", "right")).select("a", "b")
 
 
+def _rare_kmers(texts: DataFrame) -> DataFrame:
+    """The rarest k-mers of each text, as many as two texts with 80% of their k-mers in common need to meet in one.
+
+    ``texts`` has ``id``, ``class`` and ``content``. A text may miss a fifth of its k-mers in the other
+    one, so of a fifth and one more, one at least is shared. A passage that many texts quote
+    brings them together only where it fills most of them.
+    """
+
+    @F.pandas_udf("array<long>")
+    def kmers(contents: pd.Series) -> pd.Series:
+        out = []
+        for content in contents:
+            words = np.frombuffer(content, np.uint32)
+            at = np.arange(max(len(words) - WORDS + 1, 0))
+            out.append(labelled(SpanHashes(words).of(at, at + WORDS), np.zeros(len(at))).view(np.int64))
+        return pd.Series(out, dtype=object)
+
+    held = texts.select("id", "class", kmers("content").alias("kmers"))
+    rows = held.select("id", "class", F.size("kmers").alias("size"), F.explode("kmers").alias("kmer"))
+    shared = rows.groupBy("kmer").agg(F.count("*").alias("texts"), F.min("class").alias("x"), F.max("class").alias("y")).filter("x < y")
+    rows = rows.join(shared.select("kmer", "texts"), "kmer")
+    # K-mers that only one class has are the rarest of all; they come first and need no row.
+    of_text = Window.partitionBy("id")
+    rows = rows.withColumn("place", F.col("size") - F.count("*").over(of_text) + F.row_number().over(of_text.orderBy("texts", "kmer")))
+    rare = F.col("place") <= F.floor((1 - SIMILARITY) * F.col("size") + 1e-9) + 1
+    return rows.filter(rare).select("kmer", "id", "size")
+
+
+def _nearest_centre(members: DataFrame, key: str) -> DataFrame:
+    """Each ``id`` as ``a`` with the ``centre`` that most of its rows name as ``b``."""
+    near = members.filter("id != centre").groupBy("id", "centre").agg(F.count(key).alias("count"))
+    return near.groupBy("id").agg(F.max_by("centre", F.struct("count", "centre")).alias("b")).select(F.col("id").alias("a"), "b")
+
+
+def _apart(rare: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` that share a rare k-mer, are of like size and still in different classes."""
+    placed = rare.join(classes, rare["id"] == classes["node"], "left").select("kmer", "id", "size", F.coalesce("component", "id").alias("class"))
+    mixed_ = placed.groupBy("kmer").agg(F.min("class").alias("x"), F.max("class").alias("y")).filter("x < y").select("kmer")
+    placed = placed.join(mixed_, "kmer")
+    left = placed.select("kmer", F.col("id").alias("a"), F.col("class").alias("x"), F.col("size").alias("m"))
+    right = placed.select("kmer", F.col("id").alias("b"), F.col("class").alias("y"), F.col("size").alias("n"))
+    alike = (F.col("x") < F.col("y")) & (F.least("m", "n") >= SIMILARITY * F.greatest("m", "n") - 1e-9)
+    return left.join(right, "kmer").filter(alike).select("a", "b").distinct()
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the least id among its near duplicates, for every distinct id of ``docs``.
 
     A class holds the documents that links connect; a link is an alignment that
-    keeps at least 80% of the words. Letter case and punctuation don't count. A
+    keeps at least 80% of the words. It is looked for between each candidate and the centre of its
+    group, and between all candidates that share 80% of their k-mers. Letter case and punctuation don't count. A
     null text or one without words is alone in its class. Shorter texts than nine words match
     only if all their words are equal. Documents without an id are left out. If an
     id occurs with several texts, its class joins those of all of them.
@@ -177,22 +228,26 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     # Buckets take the smallest or the largest id as their centre, by turns, so that one odd document cannot hide a group.
     centre = F.when(F.col("bucket") % 2 == 0, F.col("least")).otherwise(F.col("most")).alias("centre")
     members = stored("members", members.join(shared.select("bucket", centre), "bucket"))
-    near = members.filter("id != centre").groupBy("id", "centre").count()
-    first = near.groupBy("id").agg(F.max_by("centre", F.struct("count", "centre")).alias("b")).select(F.col("id").alias("a"), "b")
+    first = _nearest_centre(members, "bucket")
     ids = members.select("id").distinct()
     texts = stored("texts", docs.join(ids, docs["doc_id"] == ids["id"], "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")).select(F.col("doc_id").alias("id"), content("text").alias("content")))
     links = stored("links", _linked(first, texts))
     classes = connected_components(links)
     # What one link each leaves apart: candidates of one bucket whose classes differ.
     placed = members.join(classes, members["id"] == classes["node"], "left").select(
-        "bucket", "id", "words", F.coalesce("component", "id").alias("class")
+        "bucket", "id", F.coalesce("component", "id").alias("class")
     )
     split = placed.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).filter("x < y").select("bucket")
-    placed = stored("open", placed.join(split, "bucket"))
-    other = placed.select("bucket", F.col("id").alias("b"), F.col("words").alias("other_words"), F.col("class").alias("other_class"))
-    sizes = F.least("words", "other_words") >= SIMILARITY * F.greatest("words", "other_words") - 1e-9
-    rest = placed.join(other, "bucket").filter((F.col("class") < F.col("other_class")) & sizes).select(F.col("id").alias("a"), "b").distinct()
-    more = stored("more_links", _linked(rest.join(first.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"), texts))
+    open_ = placed.join(split, "bucket").select("id", "class").distinct()
+    rare = stored("rare", _rare_kmers(texts.join(open_, "id")))
+    # The shortest text that has a k-mer is its centre: little besides a shared passage sets it apart from the others.
+    shortest = rare.groupBy("kmer").agg(F.min_by("id", F.struct("size", "id")).alias("centre"))
+    second = stored("second", _nearest_centre(rare.join(shortest, "kmer"), "kmer"))
+    links = links.unionByName(stored("second_links", _linked(second, texts)))
+    tried = first.unionByName(second)
+    tried = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    rest = stored("rest", _apart(rare, connected_components(links)).join(tried, ["a", "b"], "left_anti"))
+    more = stored("more_links", _linked(rest, texts))
     keys = worded.join(distinct.select("key1", "key2", "id"), ["key1", "key2"]).select("doc_id", "id")
     several = keys.groupBy("doc_id").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("a", "b")
     classes = connected_components(links.unionByName(more).unionByName(several))

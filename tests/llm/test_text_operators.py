@@ -111,6 +111,16 @@ def test_near_duplicates_are_found_and_others_left_alone(spark, odd):
     assert kept.columns == docs.columns and kept.filter("doc_id >= 1000").count() == 60 and kept.filter("doc_id IS NULL").count() == 1
 
 
+def test_texts_that_quote_one_passage_are_compared_by_the_rest(spark):
+    passage = prose("quoted", 400)
+    rows = [(i, f"{prose(i, 10 + i)} {passage} {prose(-1 - i, 10 + i)}", None, None) for i in range(30)]
+    rows += [(100 + i, f"{passage} {prose(100 + i, 300)}", None, None) for i in range(30)]
+    rows += [(200 + i, f"{passage} {edited(prose(100 + i, 300), 0.02, i)}", None, None) for i in range(10)]
+    classes = near_duplicates.duplicate_classes(spark.createDataFrame(rows, DOCS))
+    found = {r["doc_id"]: r["class_id"] for r in classes.collect()}
+    assert found == {i: 0 for i in range(30)} | {100 + i: 100 + i for i in range(30)} | {200 + i: 100 + i for i in range(10)}
+
+
 def test_word_edits_equal_the_full_table():
     rng = random.Random(3)
     for _ in range(500):
