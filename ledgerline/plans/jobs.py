@@ -33,7 +33,9 @@ from ledgerline.operators.customers import revenue_tier
 from ledgerline.operators.exports import combine_exports, line_types_by_source
 from ledgerline.operators.flag_model import flag_features, train_flag_model
 from ledgerline.operators.identity import product_identity_components
+from ledgerline.operators.purchases import cohort_retention, products_bought_together, returns_traced_to_sales
 from ledgerline.operators.quantiles import approx_quantiles
+from ledgerline.operators.reissues import invoice_changes
 from ledgerline.plans.run import FACT_NAMES, AuditRun
 from ledgerline.session import new_run_dir
 from ledgerline.sources.sinks import export_bundle, read_back, read_bi_csv, write_bi_csv, write_parquet
@@ -502,3 +504,23 @@ def incremental_audit_append_job(spark: SparkSession, root: str) -> DataFrame:
 def customer_dim_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the customer table slice by slice; return the final table."""
     return _incremental(spark, root).customers()
+
+
+# Purchases and repeated exports ------------------------------------------------------------------
+
+
+def customer_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return cohort_retention(AuditRun(spark, root).mart("fact_sales_lines"))
+
+
+def products_bought_together_job(spark: SparkSession, root: str) -> DataFrame:
+    return products_bought_together(AuditRun(spark, root).mart("fact_sales_lines"))
+
+
+def returns_traced_to_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    return returns_traced_to_sales(AuditRun(spark, root).audited)
+
+
+def reissue_invoice_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """What the second export of a month changes, invoice by invoice."""
+    return invoice_changes(_inputs(spark, root).lines, spark.read.parquet(table_path(root, "invoice_month_reissue")))
