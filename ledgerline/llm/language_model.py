@@ -1,39 +1,42 @@
 """Language-model scores of documents from a hierarchical Pitman-Yor model of their words.
 
-Every common word is the context of a restaurant whose customers are the words
-that follow it, and all these restaurants share one parent. Customers are seated
-by Gibbs sampling: in each sweep every dish's customers leave and are seated anew,
-the parent's customers being the tables below it, and predictive probabilities are
-averaged over the sweeps. Words that are not common are one dish in these
-restaurants, which a Pitman-Yor restaurant over all their counts divides up; its
-share for new words is the probability of any unknown word.
-
-Counts cover all training text. Only words with at least ``COMMON`` of all tokens
-are contexts, so there are at most 1 / ``COMMON`` of them at any corpus size.
+Every word is the context of a restaurant whose customers are the words that
+follow it, and all these restaurants share one parent, whose customers are their
+tables. Customers are seated by Gibbs sampling: in each sweep every dish's customers
+leave and are seated anew, given the tables of the sweep before, and the tables are
+averaged over the sweeps. A dish with one customer always has one table and needs
+no sampling. The parent's share for new words is the probability of any unknown word.
+
+Counts, tables and probabilities of word pairs stay in distributed tables, so they
+grow with the text. Texts are read once: each chunk of documents lists its distinct
+pairs with the documents they are in, and is joined to the probabilities.
 """
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.codepoints import SpanHashes, batches, joined, runs
+from ledgerline.llm.codepoints import SpanHashes, batches, joined, mixed, runs
 from ledgerline.session import new_run_dir
 
-COMMON = 5e-4
 DISCOUNT, STRENGTH = 0.75, 1.0
 #: Sweeps of the sampler, and how many of them come before the averages.
 SWEEPS, SETTLING = 6, 2
-#: The token after a document's last word, and the dish of all words that aren't common.
-END, RARE = 1, 0
-#: Distinct words, and tokens of words that aren't common, gathered before a task passes them on.
-GATHERED_WORDS, GATHERED_TOKENS = 600_000, 3_000_000
+#: The token after a document's last word.
+END = 1
+#: Tokens gathered before a task passes them on, and rows passed on at once.
+GATHERED_TOKENS, ROWS = 3_000_000, 100_000
+
+_CHUNKS = pa.schema([("chunk", pa.int64()), ("context", pa.int64()), ("dish", pa.int64()), ("count", pa.int64()), ("places", pa.binary())])
+_SCORES = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
 def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -48,66 +51,45 @@ def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
-def _token_batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+def _chunk_rows(chunk: int, heads: list[np.ndarray], held: list[np.ndarray], places: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """A row without a context that lists the documents, and one for each distinct pair with the place of each occurrence."""
+    head, dish, place = np.concatenate(heads, axis=1), np.concatenate(held), np.concatenate(places)
+    # Every text ends with END, which so comes before the first word of the next one.
+    context = np.concatenate([[END], dish[:-1]])
+    key = mixed(context.view(np.uint64) + mixed(dish.view(np.uint64) + np.uint64(1)))
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    place, chosen = place[order], order[first]
+    count = np.add.reduceat(head[3][place], first)
+    yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((chunk, None, None, None, head.tobytes()), _CHUNKS.types)], schema=_CHUNKS)
+    ends = (4 * np.append(first, len(place))).astype(np.int32)
+    lists = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(place)])
+    columns = [pa.array(x) for x in (np.full(len(first), chunk), context[chosen], dish[chosen], count)]
+    rows = pa.RecordBatch.from_arrays([*columns, lists], schema=_CHUNKS)
+    for at in range(0, len(first), ROWS):
+        yield rows.slice(at, ROWS)
+
+
+def _chunks(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk = TaskContext.get().partitionId() << 32
+    heads, held, places, size, documents = [], [], [], 0, 0
     for frame in frames:
-        texts = frame["text"].fillna("").tolist()
+        texts = frame["text"].fill_null("").to_pylist()
+        ids = frame["doc_id"].fill_null(0).to_numpy(zero_copy_only=False)
+        named = frame["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+        taught = frame["taught"].to_numpy(zero_copy_only=False)
         for lo, hi in batches(texts):
-            yield frame.iloc[lo:hi], *tokens(texts[lo:hi])
-
-
-def _summed(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Sum ``count`` by key over many frames, passing on what is gathered whenever it grows large."""
-    held, rows = [], 0
-    for frame in frames:
-        held.append(frame)
-        rows += len(frame)
-        if rows > 2 * GATHERED_WORDS:
-            held = [pd.concat(held).groupby(keys, as_index=False, sort=False)["count"].sum()]
-            rows = len(held[0])
-            if rows > GATHERED_WORDS:
-                yield held.pop()
-                rows = 0
-    if held:
-        yield pd.concat(held).groupby(keys, as_index=False, sort=False)["count"].sum()
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (hashed) and ``count`` over the texts of ``docs``."""
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def each() -> Iterator[pd.DataFrame]:
-            for _, found, _ in _token_batches(frames):
-                word, counts = np.unique(found, return_counts=True)
-                yield pd.DataFrame({"word": word, "count": counts})
-
-        return _summed(each(), ["word"])
-
-    return docs.select("text").mapInPandas(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def _ids(found: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The place of each token among the common words, from 1; others are ``RARE``."""
-    if not len(common):
-        return np.zeros(len(found), dtype=np.int64)
-    at = np.minimum(np.searchsorted(common, found), len(common) - 1)
-    return np.where(common[at] == found, at + 1, RARE)
-
-
-def pair_counts(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """How often each dish follows each context: ``context``, ``dish`` and ``count``."""
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def each() -> Iterator[pd.DataFrame]:
-            for _, found, _ in _token_batches(frames):
-                dish = _ids(found, common)
-                context = np.concatenate([_ids(np.array([END]), common), dish[:-1]])
-                pair, counts = np.unique(context * (len(common) + 1) + dish, return_counts=True)
-                yield pd.DataFrame({"context": pair // (len(common) + 1), "dish": pair % (len(common) + 1), "count": counts})
-
-        return _summed(each(), ["context", "dish"])
-
-    found = docs.select("text").mapInPandas(count, "context long, dish long, count long")
-    return found.groupBy("context", "dish").agg(F.sum("count").alias("count"))
+            found, bounds = tokens(texts[lo:hi])
+            heads.append(np.array([ids[lo:hi], named[lo:hi], np.diff(bounds), taught[lo:hi]], dtype=np.int64))
+            held.append(found)
+            places.append((np.repeat(np.arange(hi - lo), np.diff(bounds)) + documents).astype(np.uint32))
+            size, documents = size + len(found), documents + hi - lo
+            if size > GATHERED_TOKENS:
+                yield from _chunk_rows(chunk, heads, held, places)
+                heads, held, places, size, documents, chunk = [], [], [], 0, 0, chunk + 1
+    if heads:
+        yield from _chunk_rows(chunk, heads, held, places)
 
 
 def seated(counts: np.ndarray, prior: np.ndarray, others: np.ndarray, random: np.random.Generator):
@@ -130,84 +112,68 @@ def seated(counts: np.ndarray, prior: np.ndarray, others: np.ndarray, random: np
     return tables, weight
 
 
-class Model:
-    """Averaged predictive probabilities of dishes after contexts, and of words that aren't common."""
-
-    def __init__(self, common: np.ndarray, common_counts: np.ndarray, total: int, distinct: int, once: int, twice: int):
-        self.common, self.total, self.distinct = common, total, distinct
-        self.common_counts = np.concatenate([[0], common_counts])
-        self.rare_total = total - int(common_counts.sum())
-        self.rare_distinct = distinct - len(common)
-        #: The usual estimate of the discount from words seen once and twice.
-        self.rare_discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
-        self.parent = np.full(len(common) + 1, 1 / (len(common) + 1))
-        self.pairs, self.own = np.zeros(0, np.int64), np.zeros(0)
-        self.shared = np.ones(len(common) + 1)
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """The log10 probability of words with these counts when a tenth is added to every count."""
-        return np.log10((counts + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
-
-    def rare(self, counts: np.ndarray) -> np.ndarray:
-        """The log10 probability of words with these counts among those that aren't common."""
-        new = STRENGTH + self.rare_discount * self.rare_distinct
-        return np.log10(np.where(counts > 0, counts - self.rare_discount, new) / (self.rare_total + STRENGTH))
-
-    def dishes(self, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
-        """The log10 probability of each dish after its context."""
-        probability = self.shared[context] * self.parent[dish]
-        if len(self.pairs):
-            key = context * len(self.parent) + dish
-            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            probability = probability + np.where(self.pairs[at] == key, self.own[at], 0)
-        return np.log10(probability)
-
-
-def _sweep(parent: np.ndarray, sweep: int):
-    """One sweep over a group of restaurants, given the parent's probabilities."""
-
-    def step(frame: pd.DataFrame) -> pd.DataFrame:
-        random = np.random.default_rng([sweep, int(frame["group"].iloc[0])])
-        frame = frame.sort_values(["context", "dish"], ignore_index=True)
-        _, room = np.unique(frame["context"], return_inverse=True)
-        counts, old = frame["count"].to_numpy(), frame["tables"].to_numpy()
-        others = np.bincount(room, old)[room] - old
-        tables, weight = seated(counts, parent[frame["dish"]], others, random)
-        moved = (sweep == 0) | (np.log(random.random(len(frame))) < weight - frame["weight"])
-        frame["tables"], frame["weight"] = np.where(moved, tables, old), np.where(moved, weight, frame["weight"])
-        if sweep >= SETTLING:
-            customers = STRENGTH + np.bincount(room, counts)[room]
-            laid = np.bincount(room, frame["tables"])[room]
-            frame["own"] += (counts - DISCOUNT * frame["tables"]) / customers / (SWEEPS - SETTLING)
-            frame["shared"] += (STRENGTH + DISCOUNT * laid) / customers / (SWEEPS - SETTLING)
-        return frame
+def _sweep(sweep: int):
+    """One sweep over dishes with several customers, given their parent's probability and their restaurant's tables."""
+
+    def step(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        random = np.random.default_rng([sweep, TaskContext.get().partitionId()])
+        for frame in frames:
+            old = frame["tables"].to_numpy()
+            tables, weight = seated(frame["count"].to_numpy(), frame.pop("prior").to_numpy(), frame.pop("laid").to_numpy() - old, random)
+            moved = (sweep == 0) | (np.log(random.random(len(frame))) < weight - frame["weight"])
+            frame["tables"], frame["weight"] = np.where(moved, tables, old), np.where(moved, weight, frame["weight"])
+            if sweep >= SETTLING:
+                frame["mean"] += frame["tables"] / (SWEEPS - SETTLING)
+            yield frame
 
     return step
 
 
-def _sample(pairs: DataFrame, model: Model, folder: str) -> None:
-    """Run the sweeps over the restaurants of ``pairs`` and keep the averages in ``model``."""
-    spark, width = pairs.sparkSession, len(model.parent)
-    state = pairs.select("context", "dish", "count", F.pmod("context", F.lit(32)).alias("group"))
-    state = state.withColumns({name: F.lit(0.0) for name in ("tables", "weight", "own", "shared")})
-    parent, even, kept = model.parent, np.full(width, 1 / width), []
+def _laid(single: DataFrame, state: DataFrame, key: str, tables: str) -> DataFrame:
+    """``single`` with ``laid``, all tables of each ``key``: one for each pair seen once, and those of ``state``."""
+    more = state.groupBy(key).agg(F.sum(tables).alias("more"))
+    return single.join(more, key, "left").withColumn("laid", F.col("once") + F.coalesce("more", F.lit(0.0))).drop("more")
+
+
+def _parent(words: DataFrame, folder: str) -> DataFrame:
+    """``words`` with ``prior``, the probability of each in the parent; words without a table share what is left for new ones."""
+    words.write.parquet(folder)
+    words = words.sparkSession.read.parquet(folder)
+    size = F.round("laid")
+    total, kinds, once, twice = words.agg(
+        F.coalesce(F.sum("laid"), F.lit(0.0)), F.count_if(F.col("laid") > 0), F.count_if(size == 1), F.count_if(size == 2)
+    ).first()
+    # The usual estimate of the discount from words with one and two tables.
+    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+    own = F.when(F.col("laid") > 0, F.col("laid") - discount).otherwise(STRENGTH + discount * kinds)
+    return words.withColumn("prior", own / (STRENGTH + total))
+
+
+def pair_scores(pairs: DataFrame, words: DataFrame, folder: str) -> DataFrame:
+    """The log10 probability ``score`` of each ``dish`` after its ``context``, and ``seen``, the dish's count in training.
+
+    ``pairs`` has ``context``, ``dish`` and the training ``count``, which is 0 for pairs to be scored only.
+    """
+    spark = pairs.sparkSession
+    rooms = pairs.groupBy("context").agg(F.sum("count").alias("customers"), F.count_if(F.col("count") == 1).alias("once"))
+    rooms.write.parquet(f"{folder}/rooms")
+    rooms = spark.read.parquet(f"{folder}/rooms")
+    state = pairs.filter("count > 1").withColumns({"tables": F.lit(1.0), "weight": F.lit(0.0), "mean": F.lit(0.0)})
     for sweep in range(SWEEPS):
-        state.groupBy("group").applyInPandas(_sweep(parent, sweep), state.schema).write.parquet(f"{folder}/sweep{sweep}")
+        parent = _parent(_laid(words, state, "dish", "tables"), f"{folder}/parent{sweep}").select("dish", "prior")
+        given = state.join(parent.hint("shuffle_hash"), "dish")
+        given = given.join(_laid(rooms, state, "context", "tables").select("context", "laid").hint("shuffle_hash"), "context")
+        given.select(*state.columns, "prior", "laid").mapInPandas(_sweep(sweep), state.schema).write.parquet(f"{folder}/sweep{sweep}")
         state = spark.read.parquet(f"{folder}/sweep{sweep}")
-        laid = state.groupBy("dish").agg(F.sum("tables").alias("tables")).toPandas()
-        below, own = np.zeros(width), np.zeros(width)
-        below[laid["dish"]] = laid["tables"]
-        some = below > 0
-        others = np.full(some.sum(), max(some.sum() - 1.0, 0))
-        own[some] = seated(below[some].astype(int), even[some], others, np.random.default_rng(sweep))[0]
-        parent = (below - DISCOUNT * own + (STRENGTH + DISCOUNT * own.sum()) * even) / (STRENGTH + below.sum())
-        kept += [parent] if sweep >= SETTLING else []
-    model.parent = np.mean(kept, axis=0)
-    found = state.select("context", "dish", "own", "shared").toPandas()
-    key = (found["context"] * width + found["dish"]).to_numpy()
-    order = np.argsort(key)
-    model.pairs, model.own = key[order], found["own"].to_numpy()[order]
-    model.shared[found["context"]] = found["shared"]
+    parent = _parent(_laid(words, state, "dish", "mean"), f"{folder}/parent").select("dish", "prior", F.col("count").alias("seen"))
+    rooms = _laid(rooms, state, "context", "mean").select("context", "customers", "laid")
+    single = pairs.filter("count < 2").select("context", "dish", "count", F.col("count").cast("double").alias("mean"))
+    every = single.unionByName(state.select("context", "dish", "count", "mean"))
+    every = every.join(parent.hint("shuffle_hash"), "dish").join(rooms.hint("shuffle_hash"), "context")
+    own = F.col("count") - DISCOUNT * F.col("mean")
+    shared = STRENGTH + DISCOUNT * F.col("laid")
+    score = F.log10((own + shared * F.col("prior")) / (STRENGTH + F.col("customers")))
+    return every.select("context", "dish", score.alias("score"), "seen")
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
@@ -217,73 +183,42 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     training text has), ``train_tokens``, ``base_score`` (log10 probability by smoothed
     word counts), ``score`` (log10 probability by the model) and ``perplexity``. A null text is
     empty. Rows that repeat an id are scored one by one. Words are known by a 64-bit hash.
+    Seating is random, so ``score`` varies a little between runs.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "language_model")
-    taught = docs.filter(training)
-    word_counts(taught).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    total, distinct, once, twice = words.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
-    ).first()
-    common = words.filter(F.col("count") >= max(2.0, COMMON * total)).orderBy("word").toPandas()
-    model = Model(common["word"].to_numpy(np.int64), common["count"].to_numpy(np.int64), total, distinct, once, twice)
-    _sample(pair_counts(taught, model.common), model, folder)
-    shared = spark.sparkContext.broadcast(model)
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Per chunk of documents a row with their sums so far, and one for each other word with the documents it is in."""
-        model, chunk = shared.value, TaskContext.get().partitionId() << 32
-        heads, held, places, size, documents = [], [], [], 0, 0
-
-        def chunk_rows() -> pd.DataFrame:
-            sums = pd.concat(heads)
-            found, place = np.concatenate(held), np.concatenate(places)
-            order = np.argsort(found, kind="stable")
-            word, first = np.unique(found[order], return_index=True)
-            ends, data = np.append(first[1:], len(found)).tolist(), place[order].astype(np.uint32)
-            lists = [data[a:b].tobytes() for a, b in zip(first.tolist(), ends)]
-            top = pd.DataFrame({"chunk": [chunk], "word": [None], "places": [sums.to_csv(index=False).encode()]})
-            return pd.concat([top, pd.DataFrame({"chunk": chunk, "word": word, "places": lists})]).astype({"word": "Int64"})
-
-        for frame, found, bounds in _token_batches(frames):
-            dish = _ids(found, model.common)
-            context = np.concatenate([_ids(np.array([END]), model.common), dish[:-1]])
-            known = dish != RARE
-            base = np.where(known, model.base(model.common_counts[dish]), 0)
-            add = lambda values: np.add.reduceat(values, bounds[:-1])
-            heads.append(pd.DataFrame({
-                "doc_id": frame["doc_id"].to_numpy(), "n_tokens": np.diff(bounds), "n_known": add(known.astype(np.int64)),
-                "base_score": add(base), "score": add(model.dishes(context, dish)),
-            }))
-            owner = np.repeat(np.arange(len(frame)), np.diff(bounds)) + documents
-            held.append(found[~known])
-            places.append(owner[~known])
-            size, documents = size + len(held[-1]), documents + len(frame)
-            if size > GATHERED_TOKENS:
-                yield chunk_rows()
-                heads, held, places, size, documents, chunk = [], [], [], 0, 0, chunk + 1
-        if heads:
-            yield chunk_rows()
-
-    def finish(frame: pd.DataFrame) -> pd.DataFrame:
-        model = shared.value
-        top = frame["word"].isna()
-        sums = pd.read_csv(io.BytesIO(frame.loc[top, "places"].iloc[0]), dtype={"doc_id": "Int64"})
-        rest = frame[~top]
-        if len(rest):
-            place = np.frombuffer(b"".join(rest["places"]), np.uint32)
-            counts = rest["count"].fillna(0).to_numpy()
-            sizes = rest["places"].str.len().to_numpy() // 4
-            for name, value in (("n_known", counts > 0), ("base_score", model.base(counts)), ("score", model.rare(counts))):
-                sums[name] += np.bincount(place, np.repeat(value.astype(float), sizes), len(sums))
-        sums["n_known"] = sums["n_known"].round().astype("int64")
-        return sums
-
-    docs.select("doc_id", "text").mapInPandas(score, "chunk long, word long, places binary").write.parquet(f"{folder}/chunks")
-    chunks = spark.read.parquet(f"{folder}/chunks").join(words, "word", "left").select("chunk", "word", "places", "count")
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("taught"))
+    chunks = stored("chunks", rows.mapInArrow(_chunks, "chunk long, context long, dish long, count long, places binary"))
+    listed = chunks.filter("context IS NOT NULL")
+    pairs = stored("pairs", listed.groupBy("context", "dish").agg(F.sum("count").alias("count")))
+    words = stored("words", pairs.groupBy("dish").agg(F.sum("count").alias("count"), F.count_if(F.col("count") == 1).alias("once")))
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+
+    def finish(table: pa.Table) -> pa.Table:
+        top = pc.is_null(table["seen"])
+        ids, named, sizes, _ = np.frombuffer(table.filter(top)["places"][0].as_py(), np.int64).reshape(4, -1)
+        rest = table.filter(pc.invert(top))
+        sums = np.zeros((3, len(ids)))
+        for part in rest.to_batches():
+            lists, seen = part["places"], part["seen"].to_numpy()
+            place = np.frombuffer(b"".join(lists.to_pylist()), np.uint32)
+            times = pc.binary_length(lists).to_numpy() // 4
+            base = np.log10((seen + 0.1) / (total + 0.1 * (distinct + 1)))
+            for sum_, value in zip(sums, (seen > 0, base, part["score"].to_numpy())):
+                sum_ += np.bincount(place, np.repeat(value.astype(float), times), len(ids))
+        known = np.round(sums[0]).astype(np.int64)
+        return pa.Table.from_arrays([pa.array(ids, mask=named == 0), *map(pa.array, (sizes, known, sums[1], sums[2]))], schema=_SCORES)
+
+    scores = pair_scores(pairs, words, folder)
+    found = listed.select("chunk", "context", "dish", "places").join(scores.hint("shuffle_hash"), ["context", "dish"])
+    heads = chunks.filter("context IS NULL").select("chunk", F.lit(None).cast("double").alias("score"), F.lit(None).cast("long").alias("seen"), "places")
     columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    scored = chunks.groupBy("chunk").applyInPandas(finish, columns)
+    scored = found.select("chunk", "score", "seen", "places").unionByName(heads).groupBy("chunk").applyInArrow(finish, columns)
     return scored.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score",
         F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),

@@ -41,6 +41,18 @@ def test_language_model_counts_and_beats_word_counts(spark):
     assert language_model.score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_learns_pairs_of_words_however_rare(spark):
+    """Each of 3000 first words is always followed by its own second word, four times in all."""
+    pair = lambda i, j: f"first{i} second{j}"
+    rows = [(n, " ".join(pair(i, i) for i in range(n % 750, 3000, 750))) for n in range(3000)]
+    rows += [(10_000 + i, pair(i, i)) for i in range(50)] + [(20_000 + i, pair(i, i + 1)) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = language_model.score_documents(docs, F.col("doc_id") < 10_000).toPandas().set_index("doc_id")
+    together, apart = found.loc[10_000:10_049].sort_index(), found.loc[20_000:20_049].sort_index()
+    assert (together["n_known"] == 3).all() and (apart["n_known"] == 3).all()
+    assert (together["score"].to_numpy() > apart["score"].to_numpy() + 2).all()
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(1500, 16)).astype(np.float32)
