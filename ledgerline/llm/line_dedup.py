@@ -1,6 +1,7 @@
 """Removing repeated passages: windows of consecutive lines that occurred before.
 
-Every run of three consecutive lines is hashed. The first occurrence of a window
+Every run of three consecutive lines is hashed, and every run of one or two that is
+a long passage by itself. The first occurrence of a window
 in the whole corpus stays, by document id and position; the lines that any later
 occurrence covers are removed. Everything runs on built-in DataFrame functions.
 """
@@ -10,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A window ends before its third line once it holds this many characters, so that a long passage of one or two lines
-#: counts; prose of fifty words is longer.
+#: One or two lines that hold this many characters are a window too, beside the one of three lines.
 LONG_CHARS = 250
 
 
@@ -21,13 +21,13 @@ def _lines(text: Column) -> Column:
     return F.filter(lines, lambda line: line["text"] != "")
 
 
-def _window(lines: Column, i: Column) -> Column:
-    """The window that starts at line ``i``: first and last line and two hashes, or null if too few lines follow."""
+def _windows(lines: Column, i: Column) -> Column:
+    """The windows that start at line ``i``, each with its first and last line and two hashes; null for each that there isn't."""
     size = lambda k: F.length(F.get(lines, i + k)["text"])
-    count = (
-        F.when(size(0) >= LONG_CHARS, 1)
-        .when(size(0) + size(1) >= LONG_CHARS, 2)
-        .when(i + 2 < F.size(lines), 3)
+    counts = F.array(
+        F.when(size(0) >= LONG_CHARS, 1),
+        F.when(size(0) + size(1) >= LONG_CHARS, 2),
+        F.when(i + 2 < F.size(lines), 3),
     )
 
     def of(lines_taken: Column) -> Column:
@@ -37,7 +37,8 @@ def _window(lines: Column, i: Column) -> Column:
             F.xxhash64(texts).alias("h1"), F.xxhash64(F.lit("second"), texts).alias("h2"),
         )
 
-    return F.transform(F.array(F.slice(lines, i + 1, count)), lambda taken: F.when(taken.isNotNull(), of(taken)))[0]
+    taken = F.transform(counts, lambda count: F.slice(lines, i + 1, count))
+    return F.transform(taken, lambda lines_taken: F.when(lines_taken.isNotNull(), of(lines_taken)))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rows = docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     # The array of one array names the lines once, so that no window splits the text again.
     once = F.array(_lines(F.col("text")))
-    found = F.transform(once, lambda lines: F.transform(lines, lambda line, i: _window(lines, i)))
+    found = F.transform(once, lambda lines: F.flatten(F.transform(lines, lambda line, i: _windows(lines, i))))
     windows = rows.select("doc_id", F.explode_outer(F.flatten(found)).alias("w")).filter("w IS NOT NULL").select("doc_id", "w.*")
     firsts = (
         windows.groupBy("h1", "h2")

@@ -91,6 +91,13 @@ def test_later_windows_of_lines_go(spark, odd):
     assert all(texts[k] == before[k] for k in texts if k not in (11, 14))
 
 
+def test_short_lines_of_a_long_repeated_passage_go(spark):
+    long, end = "w " * 150, "short one\nshort two"
+    rows = [(1, f"{long}\n{end}\nfirst end"), (2, f"{long}\n{end}\nother end"), (3, f"{long}\nshort one\nthird end")]
+    found = line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "other end", 3: "third end"}
+
+
 def edited(text, share, seed):
     rng, words = random.Random(seed), text.split()
     for i in rng.sample(range(len(words)), int(share * len(words))):
