@@ -22,7 +22,7 @@ from ledgerline.session import new_run_dir
 WORDS = 5
 #: Least share of words that an alignment leaves as they are.
 SIMILARITY = 0.8
-SKETCHES, TAKEN = 28, 5
+SKETCHES, TAKEN = 28, 3
 _LAST = np.uint64(2**64 - 1)
 
 
@@ -191,7 +191,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     A class holds the documents that links connect; a link is an alignment that
     keeps at least 80% of the words. It is looked for between each candidate and the centre of its
     group, and between all candidates that share 80% of their k-mers. Letter case and punctuation don't count. A
-    null text or one without words is alone in its class. Shorter texts than nine words match
+    null text or one without words is alone in its class. Shorter texts than seven words match
     only if all their words are equal. Documents without an id are left out. If an
     id occurs with several texts, its class joins those of all of them.
     """

@@ -118,6 +118,16 @@ def test_near_duplicates_are_found_and_others_left_alone(spark, odd):
     assert kept.columns == docs.columns and kept.filter("doc_id >= 1000").count() == 60 and kept.filter("doc_id IS NULL").count() == 1
 
 
+def test_short_and_widely_edited_near_duplicates_are_found(spark):
+    """Texts of eight words with a ninth one added, and copies with edits spread over the whole text."""
+    rows = [(i, prose(i, 8)) for i in range(40)] + [(100 + i, prose(i, 8) + " added") for i in range(40)]
+    rows += [(200 + i, prose(200 + i, 300)) for i in range(40)] + [(300 + i, edited(prose(200 + i, 300), 0.08, i)) for i in range(40)]
+    classes = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r["doc_id"]: r["class_id"] for r in classes.collect()}
+    assert all(found[100 + i] == i for i in range(40))
+    assert sum(found[300 + i] == 200 + i for i in range(40)) >= 36
+
+
 def test_texts_that_quote_one_passage_are_compared_by_the_rest(spark):
     passage = prose("quoted", 400)
     rows = [(i, f"{prose(i, 10 + i)} {passage} {prose(-1 - i, 10 + i)}", None, None) for i in range(30)]
