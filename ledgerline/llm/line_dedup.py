@@ -11,22 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: One or two lines that hold this many characters are a window too, beside the one of three lines.
-LONG_CHARS = 250
+#: One or two lines that hold this many words or characters are a window too, beside the one of three lines. Characters
+#: count for text that has few spaces.
+LONG_WORDS, LONG_CHARS = 51, 250
 
 
 def _lines(text: Column) -> Column:
-    """The lines of a text that aren't blank, trimmed, each with its number."""
+    """The lines of a text that aren't blank, trimmed, each with its number and its count of words."""
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(F.trim(line, F.lit(" \t\r")).alias("text"), i.alias("at")))
-    return F.filter(lines, lambda line: line["text"] != "")
+    lines = F.filter(lines, lambda line: line["text"] != "")
+    return F.transform(lines, lambda line: line.withField("words", F.size(F.split(line["text"], "[ \t\r]+"))))
 
 
 def _windows(lines: Column, i: Column) -> Column:
     """The windows that start at line ``i``, each with its first and last line and two hashes; null for each that there isn't."""
-    size = lambda k: F.length(F.get(lines, i + k)["text"])
+    chars = lambda k: F.length(F.get(lines, i + k)["text"])
+    words = lambda k: F.get(lines, i + k)["words"]
     counts = F.array(
-        F.when(size(0) >= LONG_CHARS, 1),
-        F.when(size(0) + size(1) >= LONG_CHARS, 2),
+        F.when((words(0) >= LONG_WORDS) | (chars(0) >= LONG_CHARS), 1),
+        F.when((words(0) + words(1) >= LONG_WORDS) | (chars(0) + chars(1) >= LONG_CHARS), 2),
         F.when(i + 2 < F.size(lines), 3),
     )
 
@@ -64,7 +67,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Null and empty texts stay. A document without an id stays as it is. Rows that
     share a document id and a text are one occurrence and keep the same lines. A
-    text with fewer than three lines and 250 characters has no window, so it stays.
+    text with fewer than three lines, 51 words and 250 characters has no window, so it stays.
     """
     marks = repeated_lines(docs.select("doc_id", "text")).select(F.col("doc_id").alias("__id"), F.col("removed").alias("__removed"))
     joined = docs.join(marks, docs["doc_id"] == marks["__id"], "left")

@@ -98,6 +98,13 @@ def test_short_lines_of_a_long_repeated_passage_go(spark):
     assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "other end", 3: "third end"}
 
 
+def test_a_repeated_line_of_many_short_words_goes(spark):
+    line = " ".join("abc"[i % 3] for i in range(51))
+    rows = [(1, f"one\n{line}\ntwo"), (2, f"three\n{line}\nfour"), (3, f"five\n{line[2:]}\nsix"), (4, f"seven\n{line[2:]}\neight")]
+    found = line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == dict(rows) | {2: "three\nfour"}
+
+
 def edited(text, share, seed):
     rng, words = random.Random(seed), text.split()
     for i in rng.sample(range(len(words)), int(share * len(words))):
