@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
+    alignment,
     archives,
     decontamination,
     language,
@@ -19,6 +20,8 @@ from ledgerline.llm import (
     line_dedup,
     near_duplicates,
     packing,
+    phrases,
+    quality,
     toxicity,
     vector_search,
 )
@@ -98,3 +101,19 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     archive = new_run_dir(spark, "archives")
     archives.write_archives(_table(spark, folder, "pages"), archive)
     return archives.capture_histories(archives.runs(spark, archive))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept, learned from documents labelled good."""
+    return quality.quality(_table(spark, folder, "documents"), _table(spark, folder, "labels").filter("quality = 1"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer overlap in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.alignment_measures(_table(spark, folder, "documents"), tokenizer_path(), pieces)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
