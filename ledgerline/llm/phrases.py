@@ -30,8 +30,8 @@ LONGEST = 5
 FREQUENT = 100
 #: One document in so many is sampled; a phrase is proposed from this share of its expected count on.
 SAMPLED, LOWERED = 10, 0.3
-#: The bitmap of proposed phrases has two to this power bits (16 MB).
-BITMAP = 27
+#: The bitmap of proposed phrases has two to this power bits (8 MB).
+BITMAP = 26
 #: Phrases reported for each language.
 REPORTED = 2000
 #: Bytes of text handled at once; one longer text is handled alone.
@@ -183,9 +183,9 @@ def _places(phrases: DataFrame) -> DataFrame:
 def _bitmap(phrases: DataFrame) -> np.ndarray:
     """The bitmap in which the places of these phrases are set; the driver gets at most its size."""
     bit = F.expr("shiftleft(1L, cast(place & 63 AS int))")
-    words = phrases.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    words = phrases.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = np.zeros(1 << (BITMAP - 6), dtype=np.uint64)
-    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return out
 
 
