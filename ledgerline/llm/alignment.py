@@ -24,7 +24,7 @@ from ledgerline.llm.codepoints import SPACE, SpanHashes, batches, char_classes,
 from ledgerline.session import new_run_dir
 
 #: Overlaps of distinct stretches that a Python worker remembers; beyond it, it starts anew.
-KEPT = 4_000_000
+KEPT = 2_500_000
 #: Distinct token pairs that are broadcast at most (24 bytes each); a larger table is joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
 _SHIFT = 20
