@@ -216,6 +216,13 @@ def frequent_phrases(docs: DataFrame, least: int = FREQUENT, longest: int = LONG
     return found.select("lang", "phrase", "count")
 
 
+def score(a: Column, n: Column, left: Column, right: Column) -> Column:
+    """``1000 * a * n / (left * right)``, rounded down, without loss for products of up to 38 digits."""
+    exact = lambda count: count.cast("decimal(19,0)")
+    top = F.lit(1000).cast("decimal(4,0)") * (exact(a) * exact(n)).cast("decimal(34,0)")
+    return F.call_function("div", top, exact(left) * exact(right))
+
+
 def collocations(docs: DataFrame, least: int = FREQUENT, reported: int = REPORTED) -> DataFrame:
     """The ``reported`` phrases of each ``lang`` whose words attract each other most, with their ``rank`` from 1.
 
@@ -245,10 +252,7 @@ def collocations(docs: DataFrame, least: int = FREQUENT, reported: int = REPORTE
     cuts = cuts.join(single.select("lang", F.col("phrase").alias("left"), F.col("count").alias("l")), ["lang", "left"])
     cuts = cuts.join(single.select("lang", F.col("phrase").alias("right"), F.col("count").alias("r")), ["lang", "right"])
     cuts = cuts.join(frequent.filter("phrase = ''").select("lang", F.col("count").alias("n")), "lang")
-    exact = lambda c: F.col(c).cast("decimal(19,0)")
-    # Products of two counts fit 38 digits; the thousand does so while a * n has at most 35.
-    share = F.expr("CAST(1000 AS decimal(4,0))") * (exact("a") * exact("n")).cast("decimal(34,0)")
-    cuts = cuts.withColumn("top", share).withColumn("under", exact("l") * exact("r")).withColumn("score", F.expr("top div under"))
+    cuts = cuts.withColumn("score", score(F.col("a"), F.col("n"), F.col("l"), F.col("r")))
     best = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = best.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score").withColumn("rank", F.row_number().over(order).cast("long"))
