@@ -21,11 +21,11 @@ def _candidate():
     return d.isNotNull() & (d != F.lit("")) & ~F.col("is_description_placeholder")
 
 
-def code_description_stats(audited: DataFrame) -> DataFrame:
-    """Per (stock_code_norm, description_norm): line counts, candidate counts and date span."""
+def code_description_stats(audited: DataFrame, *within: str) -> DataFrame:
+    """Per (stock_code_norm, description_norm) and the columns ``within``: line counts, candidate counts and date span."""
     cand = _candidate()
     pref = cand & F.col("line_type").isin(*R.PRODUCT_LINE_TYPES)
-    return audited.groupBy("stock_code_norm", "description_norm").agg(
+    return audited.groupBy(*within, "stock_code_norm", "description_norm").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(pref).alias("n_preferred"),
         F.count_if(cand).alias("n_candidate"),
@@ -53,7 +53,16 @@ def canonical_product_names(audited: DataFrame) -> DataFrame:
     smallest description; with no real description at all, or for the NULL
     code, the name is ``UNKNOWN PRODUCT``.
     """
-    stats = code_description_stats(audited)
+    return _names(code_description_stats(audited))
+
+
+def names_from_stats(stats: DataFrame) -> DataFrame:
+    """The canonical names from counts that were taken in several parts, such as one for each month."""
+    counts = [F.sum(c).alias(c) for c in ("n_preferred", "n_candidate")]
+    return _names(stats.groupBy("stock_code_norm", "description_norm").agg(*counts))
+
+
+def _names(stats: DataFrame) -> DataFrame:
     return (
         stats.groupBy("stock_code_norm")
         .agg(_canonical_name_expr().alias("product_name_canonical"))

@@ -351,8 +351,8 @@ main_lines AS (SELECT source_order, {RAW_COLS} FROM invoice_lines),
 text_parsed AS (
   SELECT line_no, invoice, stock_code, description, country, channel,
     CASE WHEN NOT isnan(TRY_CAST(quantity AS DOUBLE)) THEN TRY_CAST(quantity AS DOUBLE) END AS q,
-    CASE WHEN invoice_date IS NOT NULL AND trim(invoice_date) <> '' THEN TRY_CAST(invoice_date AS TIMESTAMP) END AS ts,
-    (invoice_date IS NOT NULL AND trim(invoice_date) <> '' AND TRY_CAST(invoice_date AS TIMESTAMP) IS NULL) AS bad_date,
+    CASE WHEN invoice_date <> '' THEN TRY_CAST(invoice_date AS TIMESTAMP) END AS ts,
+    coalesce(invoice_date <> '' AND TRY_CAST(invoice_date AS TIMESTAMP) IS NULL, false) AS bad_date,
     CASE WHEN NOT isnan(TRY_CAST(price AS DOUBLE)) THEN TRY_CAST(price AS DOUBLE) END AS p,
     CASE WHEN NOT isnan(TRY_CAST(customer_id AS DOUBLE)) THEN TRY_CAST(customer_id AS DOUBLE) END AS c,
     CASE WHEN rnd IN ('True', 'true') THEN true WHEN rnd IN ('False', 'false') THEN false END AS r,
@@ -376,7 +376,27 @@ SELECT CASE WHEN source_order > (SELECT last FROM last_main) THEN 'invoice_expor
   line_type, count(*) AS row_count, coalesce(sum(line_amount), 0) AS line_amount_sum
 FROM audited GROUP BY 1, 2"""
 
+# The audit chain over the history that a second export of some months leaves: lines of
+# these months come from it, all others from the first export.
+REISSUED_MONTH_AUDIT_SQL = f"""WITH
+main_lines AS (SELECT source_order, {RAW_COLS} FROM invoice_lines),
+last_main AS (SELECT coalesce(max(source_order), -1) AS last FROM main_lines),
+months AS (SELECT DISTINCT date_trunc('month', invoice_date) AS m FROM invoice_month_reissue WHERE invoice_date IS NOT NULL),
+invoice_lines AS (
+  SELECT source_order, {RAW_COLS} FROM main_lines
+  WHERE invoice_date IS NULL OR date_trunc('month', invoice_date) NOT IN (SELECT m FROM months)
+  UNION ALL
+  SELECT last + 1 + reissue_order, {RAW_COLS} FROM invoice_month_reissue, last_main
+),
+{AUDIT_CTES}
+SELECT CASE WHEN source_order > last THEN 'reissue' ELSE 'first' END AS export,
+  CASE WHEN source_order > last THEN source_order - last - 1 ELSE source_order END AS line_order,
+  invoice, invoice_date, quantity, price, stock_code_norm, description_norm, country_norm, channel_norm,
+  customer_id_norm, line_amount, is_business_duplicate, line_type, is_service_line, product_name_canonical
+FROM audited, last_main"""
+
 ORACLE_SQL: dict[str, str] = {
+    "reissued_month_audit": REISSUED_MONTH_AUDIT_SQL,
     "audited_lines": AUDITED_LINES_SQL,
     "line_type_summary": LINE_TYPE_SUMMARY_SQL,
     "canonical_product_names": CANONICAL_PRODUCT_NAMES_SQL,

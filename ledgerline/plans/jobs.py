@@ -36,6 +36,8 @@ from ledgerline.operators.identity import product_identity_components
 from ledgerline.operators.purchases import cohort_retention, products_bought_together, returns_traced_to_sales
 from ledgerline.operators.quantiles import approx_quantiles
 from ledgerline.operators.reissues import invoice_changes
+from ledgerline.plans.corrections import CorrectedAudit, mart_changes
+from ledgerline.plans.incremental import IncrementalAudit, slice_bounds
 from ledgerline.plans.run import FACT_NAMES, AuditRun
 from ledgerline.session import new_run_dir
 from ledgerline.sources.sinks import export_bundle, read_back, read_bi_csv, write_bi_csv, write_parquet
@@ -483,18 +485,16 @@ def stream_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
 INCREMENTAL_SLICES = 4
 
 
-def _incremental(spark: SparkSession, root: str):
-    from ledgerline.plans.incremental import IncrementalAudit, slice_bounds
+def _incremental(spark: SparkSession, root: str, customers: bool = False) -> IncrementalAudit:
     inp = _inputs(spark, root)
-    inc = IncrementalAudit(spark, inp, new_run_dir(spark, "incremental"))
-    inc.run(inp.lines, slice_bounds(inp.lines, INCREMENTAL_SLICES))
+    inc = IncrementalAudit(spark, inp.rules, new_run_dir(spark, "incremental"))
+    inc.run(inp.lines, slice_bounds(inp.lines, INCREMENTAL_SLICES), customers)
     return inc
 
 
 def incremental_audit_append_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply the export in consecutive slices to an audited table; return the final table."""
-    inc = _incremental(spark, root)
-    return inc.audited().select(
+    return _incremental(spark, root).audited().select(
         R.ORDER_COLUMN, "raw_record_id", "stock_code_norm", "description_norm", "country_norm", "channel_norm",
         "customer_id_norm", "line_amount", "is_business_duplicate", "line_type", "is_service_line",
         "product_name_canonical",
@@ -503,7 +503,7 @@ def incremental_audit_append_job(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_dim_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the customer table slice by slice; return the final table."""
-    return _incremental(spark, root).customers()
+    return _incremental(spark, root, customers=True).customers()
 
 
 # Purchases and repeated exports ------------------------------------------------------------------
@@ -524,3 +524,26 @@ def returns_traced_to_sales_job(spark: SparkSession, root: str) -> DataFrame:
 def reissue_invoice_changes_job(spark: SparkSession, root: str) -> DataFrame:
     """What the second export of a month changes, invoice by invoice."""
     return invoice_changes(_inputs(spark, root).lines, spark.read.parquet(table_path(root, "invoice_month_reissue")))
+
+
+def _reissue(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, "invoice_month_reissue")).withColumnRenamed("reissue_order", R.ORDER_COLUMN)
+
+
+def reissued_month_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """The audited layer after a month was exported again with changed, withdrawn and added lines."""
+    layer = CorrectedAudit(spark, _inputs(spark, root), new_run_dir(spark, "reissued_month"))
+    layer.correct(_reissue(spark, root))
+    return layer.lines().select(
+        "export", "line_order", "invoice", "invoice_date", "quantity", "price", "stock_code_norm", "description_norm",
+        "country_norm", "channel_norm", "customer_id_norm", "line_amount", "is_business_duplicate", "line_type",
+        "is_service_line", "product_name_canonical",
+    )
+
+
+def corrected_marts_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each mart changes when a month is exported again; both states of all marts are written."""
+    layer = CorrectedAudit(spark, _inputs(spark, root), new_run_dir(spark, "corrected_marts"))
+    before = layer.marts()
+    layer.correct(_reissue(spark, root))
+    return mart_changes(before, layer.marts())

@@ -25,7 +25,7 @@ from ledgerline.operators.products import product_dimension
 from ledgerline.plans.audit import audited_lines
 from ledgerline.rules import RuleSet
 from ledgerline.session import new_run_dir
-from ledgerline.sources.sinks import read_back, write_parquet, write_summary_json
+from ledgerline.sources.sinks import read_back, read_bi_csv, write_bi_csv, write_parquet, write_summary_json
 from ledgerline.sources.tables import Inputs, load_inputs
 
 MART_NAMES = (
@@ -70,8 +70,14 @@ class AuditRun:
         spark: SparkSession,
         inputs: Inputs | str,
         output_root: str | None = None,
+        country_dimension: DataFrame | None = None,
+        csv_copies: bool = False,
     ) -> None:
+        """``country_dimension`` replaces the one derived from the lines; a country it lacks stops the run before any
+        mart is written. ``csv_copies`` writes every mart and QA table as BI CSV too."""
         self.spark = spark
+        self.own_countries = country_dimension
+        self.csv_copies = csv_copies
         self.source = inputs if isinstance(inputs, str) else None
         self.inputs = load_inputs(spark, inputs) if isinstance(inputs, str) else inputs
         self.output_root = (output_root or new_run_dir(spark, "audit")).rstrip("/")
@@ -125,6 +131,8 @@ class AuditRun:
         return date_dimension(self.audited)
 
     def build_dim_country(self) -> DataFrame:
+        if self.own_countries is not None:
+            return self.own_countries.select("country_name", "region", "is_uk")
         return country_dimension(self.audited, self.rules)
 
     def fact_lines(self, name: str) -> DataFrame:
@@ -226,7 +234,14 @@ class AuditRun:
         for q in QA_NAMES:
             written.append((q, "qa", self.qa(q)))
         written.append(("run_summary", "reports", self.run_summary()))
-        rows = [(name, layer, df.count(), len(df.columns)) for name, layer, df in written]
-        return self.spark.createDataFrame(
-            rows, "table_name string, layer string, row_count bigint, column_count bigint"
-        )
+        rows = [(name, layer, df.count(), len(df.columns), self.csv_rows(layer, name, df)) for name, layer, df in written]
+        columns = "table_name string, layer string, row_count bigint, column_count bigint, csv_row_count bigint"
+        report = self.spark.createDataFrame(rows, columns)
+        return report if self.csv_copies else report.drop("csv_row_count")
+
+    def csv_rows(self, layer: str, name: str, table: DataFrame) -> int | None:
+        """Write the CSV copy of a mart or QA table and count its data rows as a reader finds them."""
+        if not self.csv_copies or layer not in ("processed", "qa"):
+            return None
+        path = write_bi_csv(table, self.path("csv", f"{layer}/{name}"))
+        return read_bi_csv(self.spark, path, table.columns).count()

@@ -49,6 +49,16 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str | No
     return reader.parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before anything was written there."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw export as typed lines, values unchanged (NaN is treated as NULL downstream)."""
     return read_parquet(spark, path, RAW_LINE_SCHEMA)

@@ -30,8 +30,8 @@ TRUE_TEXT = ("True", "true")
 FALSE_TEXT = ("False", "false")
 
 
-def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == F.lit(""))
+def _empty(c: Column) -> Column:
+    return c.isNull() | (c == "")
 
 
 #: A number with an optional sign, decimal point and exponent; a bare suffix such as the d of 12d is no part of one.
@@ -49,10 +49,10 @@ def typed_columns(text: DataFrame) -> DataFrame:
     q_num = _number(F.col("quantity"))
     q_fraction = q_num.isNotNull() & (q_num != F.floor(q_num))
     ts = F.when(F.col("invoice_date").rlike(DATE_TIME), F.col("invoice_date").try_cast("timestamp_ntz"))
-    bad_date = ~_blank(F.col("invoice_date")) & ts.isNull()
+    bad_date = ~_empty(F.col("invoice_date")) & ts.isNull()
     rnd_text = F.col("rnd")
     rnd = F.when(rnd_text.isin(*TRUE_TEXT), F.lit(True)).when(rnd_text.isin(*FALSE_TEXT), F.lit(False))
-    bad_rnd = rnd_text.isNotNull() & (rnd_text != "") & rnd.isNull()
+    bad_rnd = ~_empty(rnd_text) & rnd.isNull()
     reason = (
         F.when(q_fraction, F.lit("quantity"))
         .when(bad_date, F.lit("invoice_date"))
@@ -61,7 +61,7 @@ def typed_columns(text: DataFrame) -> DataFrame:
     return text.select(
         "*",
         F.when(~q_fraction, q_num.cast("long")).alias("__quantity"),
-        F.when(~_blank(F.col("invoice_date")), ts).alias("__invoice_date"),
+        F.when(~_empty(F.col("invoice_date")), ts).alias("__invoice_date"),
         _number(F.col("price")).alias("__price"),
         _number(F.col("customer_id")).alias("__customer_id"),
         rnd.alias("__rnd"),

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline import rules as R
 from ledgerline.operators.keys import join_on_keys
 from ledgerline.operators.lines import clean_rows, quarantined_rows
-from ledgerline.sources.tables import RAW_LINE_SCHEMA
+from ledgerline.sources.tables import RAW_LINE_SCHEMA, read_if_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -42,16 +42,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before anything was written there."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows written by earlier batches (all of them when ``before`` is None); None if none."""
     df = read_if_exists(spark, path)

@@ -11,6 +11,7 @@ import duckdb
 TABLES = (
     "invoice_lines",
     "invoice_export_text",
+    "invoice_month_reissue",
     "country_aliases",
     "country_regions",
     "category_keywords",

@@ -24,7 +24,7 @@ TEXT_COLUMNS = (
 
 
 def _blank(v):
-    return v is None or v.strip() == ""
+    return v is None or v == ""
 
 
 def _number(v):
@@ -81,6 +81,7 @@ ODD_ROWS = [
     (5, "900005", "22423", "CAKE STAND", "n/a", "2024-02-29 23:59:59", "2,55", "N/A", "EIRE", None, "yes"),
     (6, "900006", None, None, "-3", "2024-02-29 23:59:59", "-1.5", "12346", None, "web", "False"),
     (7, "900007", "POST", "  POSTAGE  ", "1", None, "15", "12346.0", "Germany", "web", "true"),
+    (9, "900009", "POST", "POSTAGE", "1", "  ", "15", "12346.0", "Germany", "web", "true"),
     (8, "900008", "POST", "POSTAGE", "1", "2024-03-01 08:30:00.000000", "15", "12346.0", "Germany", "web", "true"),
 ]
 
