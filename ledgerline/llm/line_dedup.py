@@ -2,8 +2,8 @@
 
 Every run of three consecutive lines is hashed, and every run of one or two that is
 a long passage by itself. The first occurrence of a window
-in the whole corpus stays, by document id and position; the lines that any later
-occurrence covers are removed. Everything runs on built-in DataFrame functions.
+in the whole corpus stays whole, by document id and position; the lines that any later
+occurrence covers are removed, unless it overlaps the first one. Everything runs on built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -53,11 +53,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     windows = rows.select("doc_id", F.explode_outer(F.flatten(found)).alias("w")).filter("w IS NOT NULL").select("doc_id", "w.*")
     firsts = (
         windows.groupBy("h1", "h2")
-        .agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.max(F.struct("doc_id", "first")).alias("latest"))
+        .agg(F.min(F.struct("doc_id", "first", "last")).alias("origin"), F.max(F.struct("doc_id", "first", "last")).alias("latest"))
         .filter(F.col("origin") != F.col("latest"))
         .select("h1", "h2", "origin")
     )
-    later = windows.join(firsts, ["h1", "h2"]).filter(F.struct("doc_id", "first") != F.col("origin"))
+    # A window that overlaps its first occurrence, as in a run of equal lines, would take lines of that one.
+    later = windows.join(firsts, ["h1", "h2"]).filter((F.col("doc_id") != F.col("origin.doc_id")) | (F.col("first") > F.col("origin.last")))
     covered = later.select("doc_id", F.explode(F.sequence("first", "last")).alias("line"))
     return covered.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
@@ -71,7 +72,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     marks = repeated_lines(docs.select("doc_id", "text")).select(F.col("doc_id").alias("__id"), F.col("removed").alias("__removed"))
     joined = docs.join(marks, docs["doc_id"] == marks["__id"], "left")
-    kept = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(marks["__removed"], i))
-    text = F.when(marks["__removed"].isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
+    places = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), marks["__removed"])
+    kept = lambda lines: F.array_join(F.transform(places(lines), lambda i: F.get(lines, i)), "\n")
+    # The array of one array names the lines once, as above.
+    text = F.when(marks["__removed"].isNull(), docs["text"]).otherwise(F.get(F.transform(F.array(F.split(docs["text"], "\n")), kept), F.lit(0)))
     columns = [text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "lines_removed"]
     return joined.select(*columns, F.coalesce(F.size("__removed"), F.lit(0)).alias("lines_removed"))

@@ -23,6 +23,8 @@ WORDS = 5
 #: Least share of words that an alignment leaves as they are.
 SIMILARITY = 0.8
 SKETCHES, TAKEN = 28, 3
+#: How often texts are compared with drawn centres before the rest is compared with all candidates.
+TURNS = 2
 _LAST = np.uint64(2**64 - 1)
 
 
@@ -174,11 +176,30 @@ def _nearest_centre(members: DataFrame, key: str) -> DataFrame:
     return near.groupBy("id").agg(F.max_by("centre", F.struct("count", "centre")).alias("b")).select(F.col("id").alias("a"), "b")
 
 
-def _apart(rare: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` that share a rare k-mer, are of like size and still in different classes."""
+def _open(rare: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``rare`` with the ``class`` of each text, for k-mers that several classes have."""
     placed = rare.join(classes, rare["id"] == classes["node"], "left").select("kmer", "id", "size", F.coalesce("component", "id").alias("class"))
     mixed_ = placed.groupBy("kmer").agg(F.min("class").alias("x"), F.max("class").alias("y")).filter("x < y").select("kmer")
-    placed = placed.join(mixed_, "kmer")
+    return placed.join(mixed_, "kmer")
+
+
+def _centred(rare: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Pairs of a text and a centre of another class, one for each k-mer that they share, drawn anew in each ``turn``.
+
+    A group's texts have many k-mers, and so many centres. What one centre is too far from, another one reaches, with no more
+    rows than the k-mers have. Few texts are then left to compare with all others.
+    """
+    placed = _open(rare, classes)
+    centre = F.min_by(F.struct("id", "class", "size"), F.xxhash64(F.lit(turn), "kmer", "id")).alias("centre")
+    rows = placed.join(placed.groupBy("kmer").agg(centre), "kmer")
+    alike = F.least("size", "centre.size") >= SIMILARITY * F.greatest("size", "centre.size") - 1e-9
+    rows = rows.filter((F.col("class") != F.col("centre.class")) & alike)
+    return rows.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+
+
+def _apart(rare: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` that share a rare k-mer, are of like size and still in different classes."""
+    placed = _open(rare, classes)
     left = placed.select("kmer", F.col("id").alias("a"), F.col("class").alias("x"), F.col("size").alias("m"))
     right = placed.select("kmer", F.col("id").alias("b"), F.col("class").alias("y"), F.col("size").alias("n"))
     alike = (F.col("x") < F.col("y")) & (F.least("m", "n") >= SIMILARITY * F.greatest("m", "n") - 1e-9)
@@ -246,6 +267,10 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     links = links.unionByName(stored("second_links", _linked(second, texts)))
     tried = first.unionByName(second)
     tried = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    for turn in range(TURNS):
+        near = stored(f"near{turn}", _centred(rare, connected_components(links), turn).join(tried, ["a", "b"], "left_anti"))
+        links = links.unionByName(stored(f"near_links{turn}", _linked(near, texts)))
+        tried = tried.unionByName(near).unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
     rest = stored("rest", _apart(rare, connected_components(links)).join(tried, ["a", "b"], "left_anti"))
     more = stored("more_links", _linked(rest, texts))
     keys = worded.join(distinct.select("key1", "key2", "id"), ["key1", "key2"]).select("doc_id", "id")

@@ -209,3 +209,35 @@ def test_toxicity_learns_a_pair_of_terms(spark, odd):
     assert ((held["s"] >= 0.5) == (held["toxic"] == 1)).mean() > 0.95
     scores = [r[0] for r in odd.select(toxicity.toxicity(F.col("text"), model)).collect()]
     assert len(scores) == 7 and all(0 <= s <= 1 for s in scores)
+
+
+def _plain_line_dedup(rows):
+    """Windows of three lines in order of id and place; a later one that doesn't overlap the first goes."""
+    first, removed = {}, {}
+    for doc_id, text in sorted(rows):
+        lines = [(i, line.strip(" \t\r")) for i, line in enumerate(text.split("\n")) if line.strip(" \t\r")]
+        for at in range(len(lines) - 2):
+            window = lines[at : at + 3]
+            origin = first.setdefault(tuple(line for _, line in window), (doc_id, window[-1][0]))
+            if origin[0] != doc_id or window[0][0] > origin[1]:
+                removed.setdefault(doc_id, set()).update(range(window[0][0], window[-1][0] + 1))
+    return {doc_id: "\n".join(line for i, line in enumerate(text.split("\n")) if i not in removed.get(doc_id, ())) for doc_id, text in rows}
+
+
+def test_line_dedup_equals_a_plain_program_with_repeats_inside_texts(spark):
+    rng = random.Random(5)
+    rows = [(i, "\n".join(rng.choices(["a", "b", "c", " ", "d "], k=rng.randrange(1, 14)))) for i in range(60)]
+    rows += [(100, "x\nx\nx\nx"), (101, "y\nz\ny\nz\ny\nz"), (102, "\n".join("uvw" * 2)), (103, "\n".join(str(i % 70_000) for i in range(80_000)))]
+    found = line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = _plain_line_dedup(rows)
+    assert {r.doc_id: r.text for r in found} == want
+    assert want[100] == "x\nx\nx\nx" and want[101] == "y\nz\ny\nz\ny\nz" and want[102] == "u\nv\nw"
+
+
+def test_near_copies_that_differ_from_each_other_join_one_class(spark):
+    """Each copy has 4% other words, so that two copies are further apart than each from the original."""
+    rng, base = random.Random(6), prose(77, 200).split()
+    edited = lambda: " ".join(rng.choice(WORDS) + "x" if rng.random() < 0.04 else w for w in base)
+    rows = [(i, edited()) for i in range(150)] + [(500, " ".join(base)), (501, prose(78, 200)), (502, None)]
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {found[i] for i in [*range(150), 500]} == {0} and (found[501], found[502]) == (501, 502)
