@@ -24,7 +24,7 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES, TAKEN = 28, 3
 #: How often texts are compared with drawn centres before the rest is compared with all candidates.
-TURNS = 2
+TURNS = 1
 _LAST = np.uint64(2**64 - 1)
 
 
