@@ -41,7 +41,7 @@ from ledgerline.plans.incremental import IncrementalAudit, slice_bounds
 from ledgerline.plans.run import FACT_NAMES, AuditRun
 from ledgerline.session import new_run_dir
 from ledgerline.sources.sinks import export_bundle, read_back, read_bi_csv, write_bi_csv, write_parquet
-from ledgerline.sources.tables import RAW_LINE_SCHEMA, Inputs, load_inputs, read_text_export, table_path
+from ledgerline.sources.tables import RAW_LINE_SCHEMA, Inputs, load_inputs, read_if_exists, read_text_export, table_path
 from ledgerline.sources.typed_ingest import rejected_lines, typed_lines
 
 
@@ -458,7 +458,8 @@ def stream_deduplicated_lines_job(spark: SparkSession, root: str) -> DataFrame:
         S.line_stream(spark, table_path(root, "invoice_lines")), f"{out}/lines", f"{out}/_checkpoint"
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/lines").drop(S.BATCH_COLUMN)
+    found = read_if_exists(spark, f"{out}/lines")
+    return _inputs(spark, root).lines.limit(0) if found is None else found.drop(S.BATCH_COLUMN)
 
 
 def stream_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -467,17 +468,10 @@ def stream_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
     inp = _inputs(spark, root)
     out = _stream_dirs(spark, "stream_daily_summary")
-
-    def inputs_for(lines: DataFrame) -> Inputs:
-        return Inputs(lines, inp.country_aliases, inp.country_regions, inp.category_keywords,
-                      inp.operator_notes, inp.rules)
-
-    q = S.start_daily_summary(
-        S.line_stream(spark, table_path(root, "invoice_lines")), inputs_for, f"{out}/bronze", f"{out}/summary",
-        f"{out}/work", f"{out}/_checkpoint",
-    )
-    q.awaitTermination()
-    return S.read_summary(spark, f"{out}/summary")
+    S.start_daily_summary(S.line_stream(spark, table_path(root, "invoice_lines")), inp, out, f"{out}/_checkpoint").awaitTermination()
+    summary = S.read_summary(spark, out)
+    # Without a line no batch runs; the batch job then gives the empty table.
+    return AuditRun(spark, inp).mart("fact_daily_summary") if summary is None else summary
 
 
 # Incremental upkeep ----------------------------------------------------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline import rules as R
 from ledgerline.operators.keys import join_on_keys
 from ledgerline.operators.lines import clean_rows, quarantined_rows
-from ledgerline.sources.tables import RAW_LINE_SCHEMA, read_if_exists
+from ledgerline.sources.tables import RAW_LINE_SCHEMA, Inputs, read_if_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -110,33 +110,26 @@ def start_deduplicated_lines(
 
 
 def start_daily_summary(
-    lines: DataFrame,
-    inputs_factory,
-    bronze_path: str,
-    summary_path: str,
-    work_root: str,
-    checkpoint: str,
-    available_now: bool = True,
+    lines: DataFrame, inputs: Inputs, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the daily summary mart current as lines arrive.
-
-    Each batch's raw lines are appended to a bronze table. The audit runs
-    over everything that has arrived (duplicates, pairing and product names
-    may reach back in time), and only the days whose summary rows changed
-    are rewritten in the summary table, which is partitioned by day.
-    ``inputs_factory(lines)`` returns the audit inputs (rule tables) for a
-    DataFrame of raw lines.
+    """Keep the daily summary mart under ``root`` current as lines arrive.
+
+    Each batch is a slice of an audited layer that accepts changes, so it rebuilds only
+    the months that its lines are dated in, and a batch that Spark repeats changes
+    nothing. Of the summary table, which is partitioned by day, only days whose rows changed
+    are written. ``inputs`` has the rule tables; its own lines aren't read.
     """
+    from ledgerline.plans.history import SLICE, AuditHistory
     from ledgerline.plans.run import AuditRun
 
     spark = lines.sparkSession
+    history = AuditHistory(spark, inputs.rules, f"{root}/history")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, bronze_path, batch_id)
-        arrived = read_batches(spark, bronze_path).drop(BATCH_COLUMN)
-        run = AuditRun(spark, inputs_factory(arrived), f"{work_root}/batch-{batch_id}")
-        fresh = run.mart("fact_daily_summary")
-        upsert_days(spark, fresh, summary_path, f"{work_root}/batch-{batch_id}/changed_days")
+        history.apply(batch, batch_id)
+        run = AuditRun(spark, inputs, f"{root}/work/batch-{batch_id}")
+        run.audited = run.materialize("interim", "audited_lines", history.audited().drop(SLICE))
+        upsert_days(spark, run.mart("fact_daily_summary"), f"{root}/summary", f"{root}/work/batch-{batch_id}/changed_days")
 
     builder = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(builder, available_now)
@@ -171,5 +164,7 @@ def upsert_days(spark: SparkSession, fresh: DataFrame, summary_path: str, scratc
     )
 
 
-def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
-    return spark.read.parquet(summary_path).drop("day")
+def read_summary(spark: SparkSession, root: str) -> DataFrame | None:
+    """The summary table, or None before the first batch."""
+    summary = read_if_exists(spark, f"{root}/summary")
+    return None if summary is None else summary.drop("day")
