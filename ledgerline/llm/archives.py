@@ -10,12 +10,13 @@ captures in order.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import re
 from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ CAPTURES = (
     "url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, "
     "record_type string, refers_to long, archive string"
 )
+_CAPTURES = pa.schema([(name, pa.int64() if kind == "long" else pa.string()) for name, kind in map(str.split, CAPTURES.split(", "))])
 _ID = re.compile(r"<urn:capture:(-?\d+)>")
 
 
@@ -107,19 +109,23 @@ def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _capture(fields: dict[str, str], block: bytes, archive: str) -> tuple:
-    head = block.partition(b"\r\n\r\n")[0].decode()
-    size = int(re.search(r"Content-Length: (\d+)", head)[1])
+    """The row of one record. A stored payload is measured as it is read; a revisit has only what its headers say."""
+    head, _, payload = block.partition(b"\r\n\r\n")
+    if fields["WARC-Type"] == "revisit":
+        size = int(re.search(r"Content-Length: (\d+)", head.decode())[1])
+        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    else:
+        size, digest = len(payload), hashlib.sha1(payload).hexdigest()
     number = lambda name: int(m[1]) if (m := _ID.match(fields.get(name, ""))) else None
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     return (
         url_key(fields.get("WARC-Target-URI", "")), fields["WARC-Date"], number("WARC-Record-ID"), size, digest,
         fields["WARC-Type"], number("WARC-Refers-To"), archive,
     )
 
 
-def _frame(rows: Iterable[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=[c.split()[0] for c in CAPTURES.split(", ")])
-    return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+def _batch(rows: Iterable[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(_CAPTURES)
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, _CAPTURES.types)], schema=_CAPTURES)
 
 
 def _order(row: tuple) -> tuple:
@@ -129,14 +135,14 @@ def _order(row: tuple) -> tuple:
 def runs(spark: SparkSession, folder: str) -> DataFrame:
     """The captures of every archive file under ``folder``, each file's in order of URL key and time."""
 
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for path, content in zip(frame["path"], frame["content"]):
-                name = path.rsplit("/", 1)[-1]
-                yield _frame(sorted((_capture(*record, name) for record in records(content)), key=_order))
+    def read(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in files:
+            for path, content in zip(file["path"], file["content"]):
+                name = path.as_py().rsplit("/", 1)[-1]
+                yield _batch(sorted((_capture(*record, name) for record in records(content.as_py())), key=_order))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
-    return files.select("path", "content").mapInPandas(read, CAPTURES)
+    return files.select("path", "content").mapInArrow(read, CAPTURES)
 
 
 def merged(sorted_runs: list[list[tuple]]) -> Iterator[tuple]:
@@ -176,10 +182,10 @@ def capture_histories(captures: DataFrame) -> DataFrame:
     spreads over several parts, by time.
     """
 
-    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_run: dict[str, list[tuple]] = {}
-        for frame in frames:
-            for row in frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None):
+        for part in batches:
+            for row in zip(*(column.to_pylist() for column in part.columns)):
                 by_run.setdefault(row[-1], []).append(row)
         # A run's rows arrive in order; a part that Spark joined from several ranges may hold them range by range.
         ordered = [sorted(run, key=_order) for run in by_run.values()]
@@ -187,9 +193,9 @@ def capture_histories(captures: DataFrame) -> DataFrame:
         for row in merged(ordered):
             batch.append(row)
             if len(batch) == 10_000:
-                yield _frame(batch)
+                yield _batch(batch)
                 batch = []
         if batch:
-            yield _frame(batch)
+            yield _batch(batch)
 
-    return captures.repartitionByRange("url_key", "captured_at", "page_id").mapInPandas(merge, CAPTURES)
+    return captures.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(merge, CAPTURES)

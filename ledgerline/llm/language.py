@@ -8,7 +8,6 @@ wins. The decision is rejected when another language comes within a few bytes.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import pandas as pd
@@ -25,7 +24,6 @@ BLOCK = 4096
 #: Least score of an accepted decision; 0.75 is a lead of about a byte and a half.
 LEAST_SCORE = 0.75
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def dictionaries(labelled: DataFrame) -> dict[str, bytes]:
@@ -64,7 +62,7 @@ def _encoders(items: tuple[tuple[str, bytes], ...]) -> list[tuple[str, zstandard
 
 def classify(text: str | None, models: tuple[tuple[str, bytes], ...]) -> tuple[str, float]:
     """The language of one text and a score: its share when each byte more halves a language's weight."""
-    if not text or not models or not _LETTER.search(text):
+    if not text or not models or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     data = text.lower().encode("utf-8", "replace")
     blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
@@ -89,6 +87,9 @@ def language(text: Column, models: dict[str, bytes]) -> Column:
 
 
 def accepted(docs: DataFrame, models: dict[str, bytes], least_score: float = LEAST_SCORE) -> DataFrame:
-    """The documents whose language is clear, with their columns as they came; the others are left out."""
+    """The documents whose language is clear, with their columns as they came; the others are left out.
+
+    Null and empty texts and those without a letter have no language, so they are left out too.
+    """
     found = language(F.col("text"), models)
     return docs.filter(found["score"] >= least_score)

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from ledgerline.llm.pretokens import encoder
 from ledgerline.session import new_run_dir
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+_PIECES = pa.schema([(c.split()[0], pa.int64()) for c in PIECES.split(", ")])
 #: Groups in which the pieces of one length are ranked side by side.
 RANK_GROUPS = 1024
 
@@ -37,10 +39,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id:
     over the ids as little-endian unsigned 32-bit integers.
     """
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_texts = encoder(tokenizer_path).encode
         for frame in frames:
-            texts, keys = frame["text"].fillna("").tolist(), frame["doc_id"].tolist()
+            texts, keys = frame["text"].fill_null("").to_pylist(), frame["doc_id"].to_pylist()
             for lo, hi in batches(texts):
                 ids, offsets = encode_texts(texts[lo:hi])
                 rows = []
@@ -49,10 +51,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id:
                     for at in range(0, len(own), size):
                         piece = own[at : at + size]
                         rows.append((key, at, len(piece), zlib.crc32(piece.tobytes()), len(own)))
-                out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-                yield out.astype({"doc_id": "Int64"})
+                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], schema=_PIECES)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, PIECES)
 
 
 def best_pattern(values: np.ndarray, widths: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:

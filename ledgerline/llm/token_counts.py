@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from ledgerline.llm.pretokens import PATTERN, Encoder, encoder
 
 _SPLIT = regex.compile(PATTERN)
 COUNTS = "doc_id long, tokens_before long, tokens_after long, pretokens long, encoded_again long"
+_COUNTS = pa.schema([(c.split()[0], pa.int64()) for c in COUNTS.split(", ")])
 
 
 class CountTree:
@@ -110,11 +111,12 @@ def recount(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     the text; one that starts inside the edit before it is left out.
     """
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path)
         for frame in frames:
-            texts, rows = frame["text"].fillna("").tolist(), []
-            for doc_id, tree, *edits in zip(frame["doc_id"], trees(texts, encode), *(frame[c] for c in ("starts", "ends", "texts"))):
+            texts, rows = frame["text"].fill_null("").to_pylist(), []
+            ids, *changes = (frame[c].to_pylist() for c in ("doc_id", "starts", "ends", "texts"))
+            for doc_id, tree, *edits in zip(ids, trees(texts, encode), *changes):
                 before, size, kept, at = tree.total, len(tree.starts) if tree.text else 0, [], 0
                 for start, end, new in sorted(zip(*edits)) if edits[0] is not None else ():
                     start, end = min(start, len(tree.text)), min(end, len(tree.text))
@@ -123,7 +125,8 @@ def recount(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                         at = end
                 again = tree.edit(kept, encode)
                 rows.append((doc_id, before, tree.total, size, again))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in COUNTS.split(", ")]).astype({"doc_id": "Int64"})
+            columns = zip(*rows) if rows else [()] * len(_COUNTS)
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], schema=_COUNTS)
 
     edits = F.filter("edits", lambda e: e["start"].isNotNull() & e["end"].isNotNull())
     rows = docs.select(
@@ -132,4 +135,4 @@ def recount(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         F.transform(edits, lambda e: e["end"].cast("long")).alias("ends"),
         F.transform(edits, lambda e: F.coalesce(e["text"], F.lit(""))).alias("texts"),
     )
-    return rows.mapInPandas(count, COUNTS)
+    return rows.mapInArrow(count, COUNTS)

@@ -1,5 +1,6 @@
 """Language model, vector search and archives on rows made up for the tests, against brute force."""
 
+import gzip
 import hashlib
 import math
 import random
@@ -90,6 +91,20 @@ def test_archives_round_trip(spark, tmp_path):
     assert order == sorted(order)
 
 
+def test_archives_keep_large_ids_and_notice_damaged_payloads(spark, tmp_path):
+    page, big = "y" * 1000, 2**60
+    rows = [(big + 1, "http://a.org/", page), (big + 3, "http://b.org/", page), (None, "http://c.org/", "z")]
+    archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(tmp_path / "warc"))
+    found = archives.capture_histories(archives.runs(spark, str(tmp_path / "warc"))).collect()
+    assert {(r["page_id"], r["refers_to"]) for r in found} == {(big + 1, big + 3), (big + 3, None), (None, None)}
+    # One byte of a stored payload is changed, as on a faulty disk; the headers keep the old digest.
+    (tmp_path / "damaged").mkdir()
+    for path in (tmp_path / "warc").glob("*.gz"):
+        (tmp_path / "damaged" / path.name).write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"yyy", b"yxy", 1)))
+    read = archives.runs(spark, str(tmp_path / "damaged")).filter(F.col("page_id") == big + 3).first()
+    assert read["payload_digest"] == hashlib.sha1(b"yxy" + b"y" * 997).hexdigest()
+
+
 def test_loser_tree_merges_runs():
     rng = random.Random(3)
     for count in range(9):

@@ -64,6 +64,18 @@ def test_recount_handles_odd_rows(spark, odd, tokenizer):
     assert all(r["tokens_before"] == r["tokens_after"] for r in found if r["doc_id"] != 3)
 
 
+def test_large_ids_stay_as_they_are_beside_rows_without_one(spark, tokenizer):
+    rows = [(2**60 + 1, "one two", None), (None, "three", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, edits array<struct<start:int,end:int,text:string>>").coalesce(1)
+    assert {r["doc_id"] for r in packing.pack(docs, tokenizer).collect()} == {2**60 + 1, None}
+    assert {r["doc_id"] for r in token_counts.recount(docs, tokenizer).collect()} == {2**60 + 1, None}
+
+
+def test_number_signs_are_no_letters():
+    assert all(language.classify(text, (("en", b"some text"),)) == ("und", 0.0) for text in ("½ ²", "12 _", "Ⅷ", ""))
+    assert language.classify("ª", (("en", b"some text"),))[0] == "en"
+
+
 def test_packing_places_every_token_once(spark, odd, tokenizer):
     docs = odd.unionByName(spark.createDataFrame([(i, prose(i, 5 * i % 900), None, None) for i in range(10, 150)], DOCS))
     found = packing.pack(docs, tokenizer).toPandas()
