@@ -10,7 +10,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import round_half_even
@@ -20,18 +20,21 @@ from ledgerline.operators.lines import service_line, value
 MATCH_KEY = ("__m_part", "__m_cust", "__m_day", "__m_code", "__m_qty", "__m_amt")
 
 
-def with_match_key(df: DataFrame) -> DataFrame:
-    part = F.col("line_type").isin("sale", "return") & value("customer_id").isNotNull()
-    return df.withColumns(
-        {
-            "__m_part": part,
-            "__m_cust": F.col("customer_id_norm"),
-            "__m_day": F.to_date(F.col("invoice_date")),
-            "__m_code": F.col("stock_code_norm"),
-            "__m_qty": F.abs(F.col("quantity")),
-            "__m_amt": round_half_even(F.abs(F.col("line_amount"))),
-        }
-    )
+def takes_part(line_type: Column) -> Column:
+    """Only sales and returns of known customers can cancel each other."""
+    return line_type.isin("sale", "return") & value("customer_id").isNotNull()
+
+
+def match_key(part: Column) -> dict[str, Column]:
+    """The columns of ``MATCH_KEY``, given whether a line takes part."""
+    return {
+        "__m_part": part,
+        "__m_cust": F.col("customer_id_norm"),
+        "__m_day": F.to_date(F.col("invoice_date")),
+        "__m_code": F.col("stock_code_norm"),
+        "__m_qty": F.abs(F.col("quantity")),
+        "__m_amt": round_half_even(F.abs(F.col("line_amount"))),
+    }
 
 
 def balanced_groups(keyed: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def balanced_groups(keyed: DataFrame) -> DataFrame:
 
 def pair_same_day_cancellations(df: DataFrame) -> DataFrame:
     """Relabel both legs of balanced groups ``cancelled_sale``; other lines keep their type."""
-    keyed = with_match_key(df)
+    keyed = df.withColumns(match_key(takes_part(F.col("line_type"))))
     marked = join_on_keys(keyed, balanced_groups(keyed), MATCH_KEY, how="left")
     line_type = F.when(F.col("__cancelled"), F.lit("cancelled_sale")).otherwise(F.col("line_type"))
     return (

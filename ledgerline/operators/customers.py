@@ -15,6 +15,7 @@ from ledgerline import rules as R
 from ledgerline.functions.money import EXACT_DECIMAL, round_half_even
 from ledgerline.operators.keys import mode_of
 from ledgerline.operators.quantiles import exact_quantiles
+from ledgerline.rules import LineRules
 
 DIM_CUSTOMER_COLUMNS = (
     "customer_id",
@@ -128,9 +129,9 @@ def revenue_tier(revenue, q25, q75):
     )
 
 
-def customer_tiers(activity: DataFrame) -> DataFrame:
+def customer_tiers(activity: DataFrame, anonymous: str = R.ANONYMOUS) -> DataFrame:
     """Top / Medium / Low by exact interpolated revenue quartiles over identified customers."""
-    identified = activity.filter(F.col("customer_id") != R.ANONYMOUS)
+    identified = activity.filter(F.col("customer_id") != anonymous)
     q = exact_quantiles(identified, "total_revenue", (0.25, 0.75))
     return identified.select(
         "customer_id",
@@ -139,9 +140,9 @@ def customer_tiers(activity: DataFrame) -> DataFrame:
     )
 
 
-def _anonymous_default(spark) -> DataFrame:
+def _anonymous_default(spark, anonymous: str) -> DataFrame:
     return spark.createDataFrame(
-        [(R.ANONYMOUS,)], "customer_id string"
+        [(anonymous,)], "customer_id string"
     ).select(
         "customer_id",
         F.lit(None).cast("date").alias("first_invoice_date"),
@@ -156,23 +157,24 @@ def _anonymous_default(spark) -> DataFrame:
     )
 
 
-def customer_dimension(audited: DataFrame) -> DataFrame:
-    """dim_customer: one row per identified customer plus one ANONYMOUS row, always present."""
+def customer_dimension(audited: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
+    """dim_customer: one row per identified customer plus one row for anonymous trade, always present."""
+    anonymous = rules.anonymous_customer
     activity = customer_activity(audited)
-    anon_default = _anonymous_default(audited.sparkSession)
-    present = activity.filter(F.col("customer_id") == R.ANONYMOUS).select("customer_id")
+    anon_default = _anonymous_default(audited.sparkSession, anonymous)
+    present = activity.filter(F.col("customer_id") == anonymous).select("customer_id")
     activity = activity.unionByName(anon_default.join(present, "customer_id", "left_anti"))
 
-    identified = activity.filter(F.col("customer_id") != R.ANONYMOUS)
+    identified = activity.filter(F.col("customer_id") != anonymous)
     q = exact_quantiles(identified, "total_revenue", (0.25, 0.75))
-    is_anon = F.col("customer_id") == R.ANONYMOUS
+    is_anon = F.col("customer_id") == anonymous
     out = (
         activity.join(modal_channel(audited), "customer_id", "left")
         .join(primary_country(audited), "customer_id", "left")
         .withColumns(
             {
                 "is_anonymous_customer": is_anon,
-                "channel": F.when(is_anon, F.lit(R.UNKNOWN_CHANNEL)).otherwise(F.col("channel")),
+                "channel": F.when(is_anon, F.lit(rules.unknown_channel)).otherwise(F.col("channel")),
                 "customer_tier": F.when(is_anon, F.lit(R.ANONYMOUS_TIER)).otherwise(
                     revenue_tier(F.col("total_revenue"), q[0], q[1])
                 ),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import rules as R
 from ledgerline.functions.text import normalize_text, strip_ws, upper_norm
-from ledgerline.rules import RuleSet
+from ledgerline.rules import LineRules, RuleSet
 
 
 def value(c: str | Column) -> Column:
@@ -64,13 +64,13 @@ def normalize_country(c: Column, rules: RuleSet) -> Column:
     return F.coalesce(rules.alias_lookup(F.upper(text)), text)
 
 
-def normalize_channel(c: Column) -> Column:
-    return F.coalesce(F.lower(normalize_text(c)), F.lit(R.UNKNOWN_CHANNEL))
+def normalize_channel(c: Column, unknown: str = R.UNKNOWN_CHANNEL) -> Column:
+    return F.coalesce(F.lower(normalize_text(c)), F.lit(unknown))
 
 
-def normalize_customer_id(c: Column) -> Column:
-    """Integral number as integer text; missing or NaN gives ``ANONYMOUS``."""
-    return F.coalesce(value(c).cast("long").cast("string"), F.lit(R.ANONYMOUS))
+def normalize_customer_id(c: Column, anonymous: str = R.ANONYMOUS) -> Column:
+    """Integral number as integer text; missing or NaN gives the label ``anonymous``."""
+    return F.coalesce(value(c).cast("long").cast("string"), F.lit(anonymous))
 
 
 def placeholder_flag(description_norm: Column, rules: RuleSet) -> Column:
@@ -100,8 +100,8 @@ def normalize_lines(df: DataFrame, rules: RuleSet) -> DataFrame:
             "stock_code_norm": normalize_stock_code(F.col("stock_code")),
             "description_norm": desc,
             "country_norm": normalize_country(F.col("country"), rules),
-            "channel_norm": normalize_channel(F.col("channel")),
-            "customer_id_norm": normalize_customer_id(F.col("customer_id")),
+            "channel_norm": normalize_channel(F.col("channel"), rules.lines.unknown_channel),
+            "customer_id_norm": normalize_customer_id(F.col("customer_id"), rules.lines.anonymous_customer),
             "line_amount": F.col("quantity").cast("double") * value("price"),
         }
     ).withColumn("is_description_placeholder", placeholder_flag(F.col("description_norm"), rules))
@@ -138,39 +138,42 @@ def _false_if_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def business_flags(df: DataFrame) -> DataFrame:
-    """Nine independent booleans. Needs ``stock_code_norm``; NULL tests are false."""
+def business_flags(rules: LineRules = LineRules()) -> dict[str, Column]:
+    """Nine independent booleans by name. They need ``stock_code_norm``; NULL tests are false."""
     inv = F.coalesce(F.upper(strip_ws(F.col("invoice"))), F.lit(""))
     stock = F.coalesce(F.col("stock_code_norm"), F.lit(""))
     qty = F.col("quantity")
     price = value("price")
-    return df.withColumns(
-        {
-            "is_return_candidate": _false_if_null(qty < 0) | inv.startswith("C"),
-            "is_anonymous_customer": value("customer_id").isNull(),
-            "is_bad_debt": inv.startswith("A") | _false_if_null(price < 0) | (stock == R.BAD_DEBT_CODE),
-            "is_shipping": stock.isin(*R.SHIPPING_CODES),
-            "is_discount": stock.isin(*R.DISCOUNT_CODES),
-            "is_manual_adjustment": stock.isin(*R.MANUAL_ADJUSTMENT_CODES),
-            "is_commission_fee": stock.isin(*R.COMMISSION_CODES),
-            "is_gift_voucher": stock.startswith(R.GIFT_VOUCHER_PREFIX) | stock.isin(*R.GIFT_VOUCHER_CODES),
-            "is_test": stock.isin(*R.TEST_CODES),
-        }
-    )
+    return {
+        "is_return_candidate": _false_if_null(qty < 0) | inv.startswith("C"),
+        "is_anonymous_customer": value("customer_id").isNull(),
+        "is_bad_debt": inv.startswith("A") | _false_if_null(price < 0) | (stock == rules.bad_debt_code),
+        "is_shipping": stock.isin(*rules.shipping_codes),
+        "is_discount": stock.isin(*rules.discount_codes),
+        "is_manual_adjustment": stock.isin(*rules.manual_adjustment_codes),
+        "is_commission_fee": stock.isin(*rules.commission_codes),
+        "is_gift_voucher": stock.startswith(rules.gift_voucher_prefix) | stock.isin(*rules.gift_voucher_codes),
+        "is_test": stock.isin(*rules.test_codes),
+    }
 
 
 def service_line(line_type: Column) -> Column:
     return ~line_type.isin(*R.PRODUCT_LINE_TYPES)
 
 
-def classify_line_type(df: DataFrame) -> DataFrame:
-    """Business flags, then the first matching rule's line type and the service flag."""
-    flagged = business_flags(df)
+def first_line_type(flags: dict[str, Column]) -> Column:
+    """The line type of the first rule whose flag holds, before cancelled orders are paired."""
     is_sale = _false_if_null(
         (F.col("quantity") > 0) & (value("price") > 0) & F.col("stock_code").isNotNull()
     )
     expr = None
     for line_type, flag in TYPE_RULES:
-        expr = F.when(F.col(flag), F.lit(line_type)) if expr is None else expr.when(F.col(flag), F.lit(line_type))
-    expr = expr.when(is_sale, F.lit("sale")).otherwise(F.lit("unknown"))
-    return flagged.withColumn("line_type", expr).withColumn("is_service_line", service_line(F.col("line_type")))
+        expr = F.when(flags[flag], F.lit(line_type)) if expr is None else expr.when(flags[flag], F.lit(line_type))
+    return expr.when(is_sale, F.lit("sale")).otherwise(F.lit("unknown"))
+
+
+def classify_line_type(df: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
+    """Business flags, then the first matching rule's line type and the service flag."""
+    flagged = df.withColumns(business_flags(rules))
+    line_type = first_line_type({name: F.col(name) for name in FLAG_COLUMNS})
+    return flagged.withColumn("line_type", line_type).withColumn("is_service_line", service_line(F.col("line_type")))

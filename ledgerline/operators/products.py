@@ -72,7 +72,7 @@ def _names(stats: DataFrame) -> DataFrame:
 
 def product_categories(names: DataFrame, rules: RuleSet) -> DataFrame:
     """Service flag and category per code from its canonical name."""
-    service = is_service_code(F.col("stock_code_norm"))
+    service = is_service_code(F.col("stock_code_norm"), rules.lines)
     return names.select(
         "stock_code_norm",
         service.alias("is_service_code"),
@@ -104,7 +104,7 @@ def product_dimension(audited: DataFrame, rules: RuleSet) -> DataFrame:
         F.to_date(F.max("last_ts")).alias("last_seen_date"),
         _canonical_name_expr().alias("product_name_canonical"),
     ).withColumn("product_name_canonical", _finish_name())
-    service = is_service_code(F.col("stock_code_norm"))
+    service = is_service_code(F.col("stock_code_norm"), rules.lines)
     return per_code.withColumns(
         {
             "is_service_code": service,

@@ -89,9 +89,9 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
     return rows_in_repeated_groups(raw, R.RAW_COLUMNS).select(*RAW_WITH_ORDER)
 
 
-def business_duplicate_rows(raw: DataFrame) -> DataFrame:
+def business_duplicate_rows(raw: DataFrame, rules: R.LineRules = R.LineRules()) -> DataFrame:
     """Every member of a group equal on the nine-column business key."""
-    return rows_in_repeated_groups(raw, R.BUSINESS_KEY).select(*RAW_WITH_ORDER)
+    return rows_in_repeated_groups(raw, rules.business_key).select(*RAW_WITH_ORDER)
 
 
 def _raw_invoice_upper() -> Column:
@@ -118,10 +118,10 @@ def zero_price_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(_true(F.col("price") == 0)).select(*RAW_WITH_ORDER)
 
 
-def service_code_candidates(raw: DataFrame) -> DataFrame:
+def service_code_candidates(raw: DataFrame, rules: R.LineRules = R.LineRules()) -> DataFrame:
     """Trimmed, upper-cased code (inner spaces kept) in a service rule."""
     c = F.upper(strip_ws(F.col("stock_code")))
-    cond = _true(c.isin(*R.SERVICE_CODES) | c.startswith(R.GIFT_VOUCHER_PREFIX))
+    cond = _true(c.isin(*rules.service_codes) | c.startswith(rules.gift_voucher_prefix))
     return raw.filter(cond).select(*RAW_WITH_ORDER)
 
 

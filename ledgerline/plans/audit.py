@@ -26,7 +26,7 @@ from ledgerline.operators.lines import (
 )
 from ledgerline.operators.ordering import dense_record_ids
 from ledgerline.operators.products import canonical_product_names
-from ledgerline.rules import RuleSet
+from ledgerline.rules import LineRules, RuleSet
 from ledgerline.session import new_run_dir
 
 RAW_WITH_ORDER = (R.ORDER_COLUMN,) + R.RAW_COLUMNS
@@ -69,9 +69,9 @@ def shared_stage(spark: SparkSession) -> Stage:
     return stage
 
 
-def with_duplicate_flags(lines: DataFrame) -> DataFrame:
+def with_duplicate_flags(lines: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """is_duplicate on the ten raw columns and is_business_duplicate on the business key."""
-    return first_occurrence_flags(lines, R.RAW_COLUMNS, R.BUSINESS_KEY, R.ORDER_COLUMN)
+    return first_occurrence_flags(lines, R.RAW_COLUMNS, rules.business_key, R.ORDER_COLUMN)
 
 
 def deduplicated_classified(raw: DataFrame, rules: RuleSet) -> DataFrame:
@@ -83,7 +83,7 @@ def deduplicated_classified(raw: DataFrame, rules: RuleSet) -> DataFrame:
     join, and record ids are numbered last, before repeats are dropped.
     """
     clean = clean_rows(raw)
-    classified = classify_line_type(normalize_lines(with_duplicate_flags(clean), rules))
+    classified = classify_line_type(normalize_lines(with_duplicate_flags(clean, rules.lines), rules), rules.lines)
     numbered = dense_record_ids(classified, R.ORDER_COLUMN, "raw_record_id", counts_from=clean)
     return numbered.filter(~F.col("is_duplicate"))
 
@@ -118,5 +118,5 @@ def audited_lines(raw: DataFrame, rules: RuleSet, stage: Stage | None = None) ->
 def interactive_audit_lines(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """Every raw line normalized, flagged and classified, with no quarantine,
     deduplication or pairing: the analyst's profiling view."""
-    flagged = with_duplicate_flags(raw)
-    return classify_line_type(normalize_lines(flagged, rules)).select(*INTERACTIVE_COLUMNS)
+    flagged = with_duplicate_flags(raw, rules.lines)
+    return classify_line_type(normalize_lines(flagged, rules), rules.lines).select(*INTERACTIVE_COLUMNS)

@@ -395,7 +395,34 @@ SELECT CASE WHEN source_order > last THEN 'reissue' ELSE 'first' END AS export,
   customer_id_norm, line_amount, is_business_duplicate, line_type, is_service_line, product_name_canonical
 FROM audited, last_main"""
 
+# Line types under the usual codes and with S as a discount code and M judged like a product,
+# each with its own cancelled pairs.
+RULE_CHANGE_IMPACT_SQL = f"""WITH {AUDIT_CTES},
+both_typed AS (
+  SELECT * EXCLUDE (part), first_type AS a,
+    CASE WHEN is_bad_debt THEN 'bad_debt' WHEN is_shipping THEN 'shipping'
+         WHEN coalesce(stock_code_norm, '') IN ('D', 'S') THEN 'discount' WHEN is_commission_fee THEN 'commission_fee'
+         WHEN coalesce(stock_code_norm, '') = 'ADJUST' THEN 'manual_adjustment' WHEN is_gift_voucher THEN 'gift_voucher'
+         WHEN is_test THEN 'test' WHEN is_return_candidate THEN 'return'
+         WHEN coalesce(quantity > 0 AND price > 0 AND stock_code IS NOT NULL, false) THEN 'sale'
+         ELSE 'unknown' END AS b
+  FROM keyed
+),
+both_counted AS (
+  SELECT *,
+    count(*) FILTER (WHERE a = 'sale') OVER w AS a_sales, count(*) FILTER (WHERE a = 'return') OVER w AS a_returns,
+    count(*) FILTER (WHERE b = 'sale') OVER w AS b_sales, count(*) FILTER (WHERE b = 'return') OVER w AS b_returns
+  FROM both_typed
+  WINDOW w AS (PARTITION BY customer_id IS NULL, customer_id_norm, m_day, stock_code_norm, m_qty, m_amt)
+)
+SELECT
+  CASE WHEN customer_id IS NOT NULL AND a IN ('sale', 'return') AND a_sales = a_returns THEN 'cancelled_sale' ELSE a END AS current_type,
+  CASE WHEN customer_id IS NOT NULL AND b IN ('sale', 'return') AND b_sales = b_returns THEN 'cancelled_sale' ELSE b END AS proposed_type,
+  count(*) AS line_count, {_r2('coalesce(sum(line_amount), 0)')} AS line_amount_sum
+FROM both_counted GROUP BY 1, 2"""
+
 ORACLE_SQL: dict[str, str] = {
+    "rule_change_impact": RULE_CHANGE_IMPACT_SQL,
     "reissued_month_audit": REISSUED_MONTH_AUDIT_SQL,
     "audited_lines": AUDITED_LINES_SQL,
     "line_type_summary": LINE_TYPE_SUMMARY_SQL,

@@ -8,6 +8,8 @@ the written layer.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ from ledgerline.operators.identity import product_identity_components
 from ledgerline.operators.purchases import cohort_retention, products_bought_together, returns_traced_to_sales
 from ledgerline.operators.quantiles import approx_quantiles
 from ledgerline.operators.reissues import invoice_changes
+from ledgerline.operators.rule_changes import line_type_changes
 from ledgerline.plans.corrections import CorrectedAudit, mart_changes
 from ledgerline.plans.incremental import IncrementalAudit, slice_bounds
 from ledgerline.plans.run import FACT_NAMES, AuditRun
@@ -209,6 +212,15 @@ def unmapped_countries_job(spark: SparkSession, root: str) -> DataFrame:
     return P.unmapped_countries(run.audited, run.rules.has_region)
 
 
+def rule_change_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    """What moves between line types if ``S`` becomes a discount code and ``M`` is judged like a product."""
+    inp = _inputs(spark, root)
+    current = inp.rules.lines
+    proposed = replace(current, discount_codes=("D", "S"), manual_adjustment_codes=("ADJUST",))
+    distinct = clean_rows(inp.lines).select(*R.RAW_COLUMNS).distinct()
+    return line_type_changes(normalize_lines(distinct, inp.rules), current, proposed)
+
+
 # Audit analyses over the raw export ----------------------------------------------------------
 
 

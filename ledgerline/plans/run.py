@@ -125,7 +125,7 @@ class AuditRun:
         return product_dimension(self.audited, self.rules)
 
     def build_dim_customer(self) -> DataFrame:
-        return customer_dimension(self.audited)
+        return customer_dimension(self.audited, self.rules.lines)
 
     def build_dim_date(self) -> DataFrame:
         return date_dimension(self.audited)
@@ -183,6 +183,8 @@ class AuditRun:
             return getattr(P, name)(self.audited)
         if name == "raw_processed_reconciliation":
             return P.reconciliation(raw, self.audited, {n: self.mart(n) for n in FACT_NAMES})
+        if name in ("business_duplicate_rows", "service_code_candidates"):
+            return getattr(P, name)(raw, self.rules.lines)
         return getattr(P, name)(raw)
 
     def qa(self, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""The audit's business rules: fixed code lists plus the four rule tables.
+"""The audit's business rules: code lists and labels plus the four rule tables.
 
-Code lists and labels below decide what the output tables hold and are stated
-as plain values. Country aliases, regions, category keywords and operator
+Code lists and labels below are the defaults of :class:`LineRules`; an audit may
+be given others. Country aliases, regions, category keywords and operator
 notes are data: they are read from rule tables and compiled once into column
 expressions (map literals, ``isin`` lists and one regex per category), so the
 line-level plans stay inside whole-stage code generation with no join.
@@ -44,15 +44,6 @@ GIFT_VOUCHER_CODES = ("GIFT",)
 GIFT_VOUCHER_PREFIX = "GIFT_"
 TEST_CODES = ("TEST001", "TEST002")
 BAD_DEBT_CODE = "B"
-SERVICE_CODES = (
-    SHIPPING_CODES
-    + DISCOUNT_CODES
-    + MANUAL_ADJUSTMENT_CODES
-    + COMMISSION_CODES
-    + (BAD_DEBT_CODE,)
-    + GIFT_VOUCHER_CODES
-    + TEST_CODES
-)
 
 # Labels written into the marts.
 ANONYMOUS = "ANONYMOUS"
@@ -83,6 +74,34 @@ PRODUCT_LINE_TYPES = ("sale", "return")
 MAX_RULE_ROWS = 100_000
 
 
+@dataclass(frozen=True)
+class LineRules:
+    """By which codes lines are typed, how missing values are labelled, and which columns make a business repeat.
+
+    Codes are compared with normalized stock codes, in upper case with single spaces.
+    A code in several lists counts for the first one, in the order of the line types.
+    """
+
+    shipping_codes: tuple[str, ...] = SHIPPING_CODES
+    discount_codes: tuple[str, ...] = DISCOUNT_CODES
+    commission_codes: tuple[str, ...] = COMMISSION_CODES
+    manual_adjustment_codes: tuple[str, ...] = MANUAL_ADJUSTMENT_CODES
+    gift_voucher_codes: tuple[str, ...] = GIFT_VOUCHER_CODES
+    gift_voucher_prefix: str = GIFT_VOUCHER_PREFIX
+    test_codes: tuple[str, ...] = TEST_CODES
+    bad_debt_code: str = BAD_DEBT_CODE
+    anonymous_customer: str = ANONYMOUS
+    unknown_channel: str = UNKNOWN_CHANNEL
+    business_key: tuple[str, ...] = BUSINESS_KEY
+
+    @property
+    def service_codes(self) -> tuple[str, ...]:
+        return (
+            *self.shipping_codes, *self.discount_codes, *self.manual_adjustment_codes, *self.commission_codes,
+            self.bad_debt_code, *self.gift_voucher_codes, *self.test_codes,
+        )
+
+
 def _collect_bounded(df: DataFrame, name: str) -> list:
     rows = df.limit(MAX_RULE_ROWS + 1).collect()
     if len(rows) > MAX_RULE_ROWS:
@@ -108,6 +127,7 @@ class RuleSet:
     # (category, priority, keywords) in priority order.
     categories: tuple[tuple[str, int, tuple[str, ...]], ...] = ()
     operator_notes: tuple[str, ...] = ()
+    lines: LineRules = LineRules()
 
     @classmethod
     def from_tables(
@@ -116,6 +136,7 @@ class RuleSet:
         country_regions: DataFrame | None = None,
         category_keywords: DataFrame | None = None,
         operator_notes: DataFrame | None = None,
+        lines: LineRules = LineRules(),
     ) -> "RuleSet":
         aliases: dict[str, str] = {}
         if country_aliases is not None:
@@ -142,7 +163,7 @@ class RuleSet:
         notes: tuple = ()
         if operator_notes is not None:
             notes = tuple(sorted({r["note"] for r in _collect_bounded(operator_notes.select("note"), "operator_notes")}))
-        return cls(aliases, regions, categories, notes)
+        return cls(aliases, regions, categories, notes, lines)
 
     # Column expressions -------------------------------------------------
 
@@ -174,9 +195,9 @@ class RuleSet:
         return F.coalesce(expr.otherwise(F.lit(OTHER)), F.lit(OTHER))
 
 
-def is_service_code(code: Column) -> Column:
+def is_service_code(code: Column, rules: LineRules = LineRules()) -> Column:
     """The normalized code belongs to a service rule; a NULL code is not one."""
     return F.coalesce(
-        code.isin(*SERVICE_CODES) | code.startswith(GIFT_VOUCHER_PREFIX),
+        code.isin(*rules.service_codes) | code.startswith(rules.gift_voucher_prefix),
         F.lit(False),
     )

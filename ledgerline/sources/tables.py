@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerline.rules import RuleSet
+from ledgerline.rules import LineRules, RuleSet
 
 RAW_LINE_SCHEMA = T.StructType(
     [
@@ -77,13 +77,14 @@ class Inputs:
     country_regions: DataFrame
     category_keywords: DataFrame
     operator_notes: DataFrame
+    line_rules: LineRules = LineRules()
     _rules: RuleSet | None = None
 
     @property
     def rules(self) -> RuleSet:
         if self._rules is None:
             self._rules = RuleSet.from_tables(
-                self.country_aliases, self.country_regions, self.category_keywords, self.operator_notes
+                self.country_aliases, self.country_regions, self.category_keywords, self.operator_notes, self.line_rules
             )
         return self._rules
 

@@ -48,7 +48,7 @@ def raw_frame(spark, rows=ROWS):
     return spark.createDataFrame([r[:-1] for r in rows], RAW_LINE_SCHEMA)
 
 
-def inputs(spark, rule_tables, rows=ROWS):
+def inputs(spark, rule_tables, rows=ROWS, **settings):
     from ledgerline.sources.tables import Inputs
 
-    return Inputs(raw_frame(spark, rows), **rule_tables)
+    return Inputs(raw_frame(spark, rows), **rule_tables, **settings)

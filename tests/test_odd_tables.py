@@ -33,6 +33,8 @@ def _result(run, root, name):
         return product_categories(canonical_product_names(run.audited), run.rules)
     if name == "invoice_totals":
         return FX.fact_invoice_totals({n: run.fact_lines(n) for n in FACT_NAMES})
+    if name == "rule_change_impact":
+        return jobs.rule_change_impact_job(run.spark, root)
     if name == "reissued_month_audit":
         return jobs.reissued_month_audit_job(run.spark, root)
     if name == "combined_export_audit":
