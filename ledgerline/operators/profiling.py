@@ -278,43 +278,37 @@ def _bool_text(c: Column) -> Column:
     return F.when(_true(c), F.lit("true")).otherwise(F.lit("false"))
 
 
-def flag_crosstab(raw_with_group_size: DataFrame, interactive: DataFrame, flag: str = "rnd") -> DataFrame:
+def flag_crosstab(distinct_lines: DataFrame, flag: str = "rnd") -> DataFrame:
     """Counts of flag value against six conditions, with 'All' margins.
 
-    ``raw_with_group_size`` carries ``group_rows`` (size of the row's exact
-    duplicate group); ``interactive`` gives each row's line type.
+    ``distinct_lines`` has each distinct raw line once, with its ``line_type`` and
+    ``group_rows``, how often it occurs. Lines are first counted per combination of all
+    conditions; the margins come from these few counts.
     """
-    rows = raw_with_group_size.join(interactive.select(R.ORDER_COLUMN, "line_type"), R.ORDER_COLUMN).filter(
-        F.col(flag).isNotNull()
-    )
-    conditions = F.array(
-        F.struct(F.lit("exact_duplicate").alias("c"), _bool_text(F.col("group_rows") > 1).alias("v")),
-        F.struct(F.lit("negative_price").alias("c"), _bool_text(value("price") < 0).alias("v")),
-        F.struct(F.lit("zero_price").alias("c"), _bool_text(value("price") == 0).alias("v")),
-        F.struct(F.lit("missing_description").alias("c"), _bool_text(F.col("description").isNull()).alias("v")),
-        F.struct(F.lit("missing_customer").alias("c"), _bool_text(value("customer_id").isNull()).alias("v")),
-        F.struct(F.lit("line_type").alias("c"), F.col("line_type").alias("v")),
-    )
-    long = rows.select(
-        F.lower(F.col(flag).cast("string")).alias("rnd_value"), F.inline(conditions)
-    ).withColumnRenamed("c", "condition").withColumnRenamed("v", "condition_value")
-    cubed = long.cube("condition", "rnd_value", "condition_value").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.grouping("condition").alias("__gc"),
-        F.grouping("rnd_value").alias("__gr"),
-        F.grouping("condition_value").alias("__gv"),
-    )
-    return cubed.filter(F.col("__gc") == 0).select(
-        "condition",
-        F.when(F.col("__gr") == 1, F.lit("All")).otherwise(F.col("rnd_value")).alias("rnd_value"),
-        F.when(F.col("__gv") == 1, F.lit("All")).otherwise(F.col("condition_value")).alias("condition_value"),
-        "row_count",
-    )
+    conditions = {
+        "exact_duplicate": _bool_text(F.col("group_rows") > 1),
+        "negative_price": _bool_text(value("price") < 0),
+        "zero_price": _bool_text(value("price") == 0),
+        "missing_description": _bool_text(F.col("description").isNull()),
+        "missing_customer": _bool_text(value("customer_id").isNull()),
+        "line_type": F.col("line_type"),
+    }
+    known = distinct_lines.filter(F.col(flag).isNotNull())
+    combinations = known.groupBy(
+        F.lower(F.col(flag).cast("string")).alias("rnd_value"), *(c.alias(f"is_{name}") for name, c in conditions.items())
+    ).agg(F.sum("group_rows").alias("lines"))
+    both = lambda c: F.array(c, F.lit("All"))
+    pairs = F.array(*(F.struct(F.lit(name).alias("condition"), F.col(f"is_{name}").alias("value")) for name in conditions))
+    long = combinations.select("rnd_value", "lines", F.inline(pairs)).withColumn("rnd_value", F.explode(both(F.col("rnd_value"))))
+    long = long.select("condition", "rnd_value", "lines", F.explode(both(F.col("value"))).alias("condition_value"))
+    return long.groupBy("condition", "rnd_value", "condition_value").agg(F.sum("lines").alias("row_count"))
 
 
-def anomaly_attribution(raw: DataFrame, interactive: DataFrame, flag: str = "rnd") -> DataFrame:
-    """Per anomaly, matching rows, those flagged, and the flagged percent of rows with a flag value."""
-    rows = raw.join(interactive.select(R.ORDER_COLUMN, "line_type"), R.ORDER_COLUMN)
+def anomaly_attribution(lines: DataFrame, flag: str = "rnd") -> DataFrame:
+    """Per anomaly, matching rows, those flagged, and the flagged percent of rows with a flag value.
+
+    ``lines`` are raw lines with their ``line_type``.
+    """
     anomalies = {
         "zero_price": _true(value("price") == 0),
         "missing_description": F.col("description").isNull(),
@@ -331,7 +325,7 @@ def anomaly_attribution(raw: DataFrame, interactive: DataFrame, flag: str = "rnd
             F.count_if(cond & flagged).alias(f"{name}__r"),
             F.count_if(cond & known).alias(f"{name}__k"),
         ]
-    one = rows.agg(*aggs)
+    one = lines.agg(*aggs)
     structs = F.array(
         *[
             F.struct(

@@ -74,6 +74,11 @@ def with_duplicate_flags(lines: DataFrame, rules: LineRules = LineRules()) -> Da
     return first_occurrence_flags(lines, R.RAW_COLUMNS, rules.business_key, R.ORDER_COLUMN)
 
 
+def classified_lines(lines: DataFrame, rules: RuleSet) -> DataFrame:
+    """Lines with their normalized columns, business flags and line type: no shuffle, no row left out."""
+    return classify_line_type(normalize_lines(lines, rules), rules.lines)
+
+
 def deduplicated_classified(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """Clean, numbered, flagged lines without exact repeats, normalized and classified.
 
@@ -83,7 +88,7 @@ def deduplicated_classified(raw: DataFrame, rules: RuleSet) -> DataFrame:
     join, and record ids are numbered last, before repeats are dropped.
     """
     clean = clean_rows(raw)
-    classified = classify_line_type(normalize_lines(with_duplicate_flags(clean, rules.lines), rules), rules.lines)
+    classified = classified_lines(with_duplicate_flags(clean, rules.lines), rules)
     numbered = dense_record_ids(classified, R.ORDER_COLUMN, "raw_record_id", counts_from=clean)
     return numbered.filter(~F.col("is_duplicate"))
 
@@ -118,5 +123,4 @@ def audited_lines(raw: DataFrame, rules: RuleSet, stage: Stage | None = None) ->
 def interactive_audit_lines(raw: DataFrame, rules: RuleSet) -> DataFrame:
     """Every raw line normalized, flagged and classified, with no quarantine,
     deduplication or pairing: the analyst's profiling view."""
-    flagged = with_duplicate_flags(raw, rules.lines)
-    return classify_line_type(normalize_lines(flagged, rules), rules.lines).select(*INTERACTIVE_COLUMNS)
+    return classified_lines(with_duplicate_flags(raw, rules.lines), rules).select(*INTERACTIVE_COLUMNS)

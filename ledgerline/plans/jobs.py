@@ -19,11 +19,11 @@ from ledgerline.operators import profiling as P
 from ledgerline.operators.calendar import missing_countries
 from ledgerline.operators.cancellations import pair_same_day_cancellations
 from ledgerline.operators.customers import customer_activity, customer_primary_country, customer_tiers
-from ledgerline.operators.keys import group_size
-from ledgerline.operators.lines import classify_line_type, clean_rows, normalize_lines, quarantined_rows
+from ledgerline.operators.lines import clean_rows, normalize_lines, quarantined_rows
 from ledgerline.operators.ordering import dense_record_ids
 from ledgerline.operators.products import canonical_product_names, product_categories
 from ledgerline.plans.audit import (
+    classified_lines,
     deduplicated_classified,
     interactive_audit_lines,
     lines_before_names,
@@ -75,7 +75,7 @@ def duplicate_flags_job(spark: SparkSession, root: str) -> DataFrame:
 
 def line_classification_job(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
-    classified = classify_line_type(normalize_lines(clean_rows(inp.lines), inp.rules))
+    classified = classified_lines(clean_rows(inp.lines), inp.rules)
     return classified.select(
         R.ORDER_COLUMN,
         "is_bad_debt",
@@ -234,13 +234,13 @@ def flag_rate_by_month_job(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_crosstab_job(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
-    sized = group_size(inp.lines, R.RAW_COLUMNS)
-    return P.flag_crosstab(sized, interactive_audit_lines(inp.lines, inp.rules))
+    distinct = inp.lines.groupBy(*R.RAW_COLUMNS).agg(F.count("*").alias("group_rows"))
+    return P.flag_crosstab(classified_lines(distinct, inp.rules))
 
 
 def anomaly_attribution_job(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
-    return P.anomaly_attribution(inp.lines, interactive_audit_lines(inp.lines, inp.rules))
+    return P.anomaly_attribution(classified_lines(inp.lines, inp.rules))
 
 
 def return_signal_agreement_job(spark: SparkSession, root: str) -> DataFrame:
@@ -386,11 +386,13 @@ def approx_raw_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rnd_flag_model_job(spark: SparkSession, root: str) -> DataFrame:
-    """Train the flag model on known flags and score every raw line."""
+    """Train the flag model on known flags and score every raw line; without a known flag there is no score."""
     inp = _inputs(spark, root)
-    interactive = interactive_audit_lines(inp.lines, inp.rules)
     staged = f"{new_run_dir(spark, 'rnd_flag_model')}/features"
-    features = read_back(spark, write_parquet(flag_features(inp.lines.join(interactive, R.ORDER_COLUMN)), staged))
+    features = read_back(spark, write_parquet(flag_features(classified_lines(inp.lines, inp.rules)), staged))
+    if features.filter("rnd IS NOT NULL").isEmpty():
+        none = {"rnd_probability": "double", "rnd_predicted": "boolean", "holdout_auc": "double"}
+        return features.select(R.ORDER_COLUMN, "rnd", *(F.lit(None).cast(kind).alias(name) for name, kind in none.items()))
     model = train_flag_model(features)
     return model.score(features).withColumn("holdout_auc", F.lit(model.holdout_auc))
 
