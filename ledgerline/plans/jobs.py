@@ -44,7 +44,7 @@ from ledgerline.plans.incremental import IncrementalAudit, slice_bounds
 from ledgerline.plans.run import FACT_NAMES, AuditRun
 from ledgerline.session import new_run_dir
 from ledgerline.sources.sinks import export_bundle, read_back, read_bi_csv, write_bi_csv, write_parquet
-from ledgerline.sources.tables import RAW_LINE_SCHEMA, Inputs, load_inputs, read_if_exists, read_text_export, table_path
+from ledgerline.sources.tables import RAW_LINE_SCHEMA, load_inputs, read_if_exists, read_text_export, table_path
 from ledgerline.sources.typed_ingest import rejected_lines, typed_lines
 
 
@@ -413,8 +413,7 @@ def combined_export_audit_job(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
     text = read_text_export(spark, table_path(root, "invoice_export_text"))
     combined = combine_exports(inp.lines, typed_lines(text))
-    run = AuditRun(spark, Inputs(combined, inp.country_aliases, inp.country_regions,
-                                 inp.category_keywords, inp.operator_notes, inp._rules))
+    run = AuditRun(spark, replace(inp, lines=combined))
     write_parquet(rejected_lines(text), run.path("qa", "typed_ingest_rejects"))
     return line_types_by_source(run.audited, inp.lines)
 
