@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -78,7 +78,7 @@ class Inputs:
     category_keywords: DataFrame
     operator_notes: DataFrame
     line_rules: LineRules = LineRules()
-    _rules: RuleSet | None = None
+    _rules: RuleSet | None = field(default=None, init=False)
 
     @property
     def rules(self) -> RuleSet:
