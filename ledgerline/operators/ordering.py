@@ -10,7 +10,7 @@ than ``MAX_BUCKET_WIDTH`` rows in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BUCKET_WIDTH = 1 << 20
@@ -27,6 +27,17 @@ def auto_bucket_width(base: DataFrame, order_col: str, buckets_per_core: int = 4
     return int(min(MAX_BUCKET_WIDTH, max(MIN_BUCKET_WIDTH, width)))
 
 
+def bucket_of(order_col: str, width: int) -> Column:
+    return F.floor(F.col(order_col) / F.lit(width)).cast("long")
+
+
+def bucket_offsets(base: DataFrame, order_col: str, width: int) -> DataFrame:
+    """Per ``__bucket``, how many rows of ``base`` lie in earlier buckets, as ``__offset``."""
+    counts = base.select(bucket_of(order_col, width).alias("__bucket")).groupBy("__bucket").agg(F.count(F.lit(1)).alias("__rows"))
+    before = F.sum("__rows").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1))
+    return counts.select("__bucket", F.coalesce(before, F.lit(0)).alias("__offset"))
+
+
 def dense_record_ids(
     df: DataFrame,
     order_col: str = "source_order",
@@ -43,21 +54,37 @@ def dense_record_ids(
     base = df if counts_from is None else counts_from
     if bucket_width is None:
         bucket_width = auto_bucket_width(base, order_col)
-    bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long")
-    keyed = df.withColumn("__bucket", bucket)
-    counts = base.select(bucket.alias("__bucket")).groupBy("__bucket").agg(F.count(F.lit(1)).alias("__rows"))
-    offsets = counts.select(
-        "__bucket",
-        F.coalesce(
-            F.sum("__rows").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("__offset"),
-    )
+    keyed = df.withColumn("__bucket", bucket_of(order_col, bucket_width))
     numbered = keyed.withColumn(
         "__pos", F.row_number().over(Window.partitionBy("__bucket").orderBy(order_col))
     )
     return (
-        numbered.join(offsets, "__bucket")
+        numbered.join(bucket_offsets(base, order_col, bucket_width), "__bucket")
         .withColumn(id_col, (F.col("__offset") + F.col("__pos")).cast("long"))
         .drop("__bucket", "__offset", "__pos")
     )
+
+
+def number_marked_rows(df: DataFrame, marks: DataFrame, order_col: str = "source_order", id_col: str = "raw_record_id") -> DataFrame:
+    """The rows of ``df`` that ``marks`` names, with its other columns, numbered as :func:`dense_record_ids` numbers all of ``df``.
+
+    ``order_col`` must be unique in both tables. Marks travel to the bucket of their row
+    and stand right before it there, so each row is shuffled once for its number and its marks.
+    """
+    width = auto_bucket_width(df, order_col)
+    given = [c for c in marks.columns if c != order_col]
+    both = df.withColumn("__row", F.lit(True)).unionByName(marks.withColumn("__row", F.lit(False)), allowMissingColumns=True)
+    in_order = Window.partitionBy("__bucket").orderBy(order_col, "__row")
+    placed = both.withColumn("__bucket", bucket_of(order_col, width)).withColumns(
+        {
+            "__pos": F.count_if("__row").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "__marked": (F.lag(order_col).over(in_order) == F.col(order_col)) & ~F.lag("__row").over(in_order),
+            **{c: F.lag(c).over(in_order) for c in given},
+        }
+    )
+    return (
+        placed.filter(F.col("__row") & F.col("__marked"))
+        .join(bucket_offsets(df, order_col, width), "__bucket")
+        .withColumn(id_col, (F.col("__offset") + F.col("__pos")).cast("long"))
+        .drop("__bucket", "__offset", "__pos", "__row", "__marked")
+    )

@@ -1,9 +1,8 @@
 """The audit chain: raw export lines to the audited layer.
 
-Stage order is part of the meaning: quarantine, record ids (before
-deduplication, so the audited layer keeps gaps), normalization, duplicate
-flags, removal of exact repeats, line types, then same-day cancellation
-pairing on the deduplicated lines, then canonical product names from the
+Order is part of the meaning: record ids number the clean lines before exact
+repeats are removed, so the audited layer keeps gaps; same-day cancellations are
+paired among the lines that remain, and canonical product names come from the
 final line types.
 """
 
@@ -15,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import rules as R
-from ledgerline.operators.cancellations import pair_same_day_cancellations
 from ledgerline.operators.keys import first_occurrence_flags, join_on_keys
 from ledgerline.operators.lines import (
     FLAG_COLUMNS,
@@ -23,9 +21,11 @@ from ledgerline.operators.lines import (
     classify_line_type,
     clean_rows,
     normalize_lines,
+    service_line,
 )
-from ledgerline.operators.ordering import dense_record_ids
+from ledgerline.operators.ordering import number_marked_rows
 from ledgerline.operators.products import canonical_product_names
+from ledgerline.operators.repeats import kept_lines
 from ledgerline.rules import LineRules, RuleSet
 from ledgerline.session import new_run_dir
 
@@ -79,29 +79,23 @@ def classified_lines(lines: DataFrame, rules: RuleSet) -> DataFrame:
     return classify_line_type(normalize_lines(lines, rules), rules.lines)
 
 
-def deduplicated_classified(raw: DataFrame, rules: RuleSet) -> DataFrame:
-    """Clean, numbered, flagged lines without exact repeats, normalized and classified.
-
-    The keyed steps (duplicate flags, record ids) count and aggregate on the
-    raw scan, so the plans they duplicate below their joins are plain scans;
-    the text normalization runs once, in the parallel stage after the flag
-    join, and record ids are numbered last, before repeats are dropped.
-    """
-    clean = clean_rows(raw)
-    classified = classified_lines(with_duplicate_flags(clean, rules.lines), rules)
-    numbered = dense_record_ids(classified, R.ORDER_COLUMN, "raw_record_id", counts_from=clean)
-    return numbered.filter(~F.col("is_duplicate"))
-
-
 def lines_before_names(raw: DataFrame, rules: RuleSet, stage: Stage | None = None) -> DataFrame:
-    """Deduplicated, classified lines after cancellation pairing.
+    """Clean, numbered, classified lines without exact repeats, after cancellation pairing.
 
-    With ``stage`` the classified lines are materialized before pairing.
+    What ties lines together is found first, on a few numbers for each line. The lines
+    themselves are shuffled once, as they came, and normalized after that. With ``stage`` they are materialized.
     """
-    classified = deduplicated_classified(raw, rules)
-    if stage is not None:
-        classified = stage(classified, "classified_lines")
-    return pair_same_day_cancellations(classified)
+    clean = clean_rows(raw).select(*RAW_WITH_ORDER)
+    kept = kept_lines(classified_lines(clean, rules), rules.lines)
+    lines = classified_lines(number_marked_rows(clean, kept, R.ORDER_COLUMN, "raw_record_id"), rules)
+    line_type = F.when(F.col("is_cancelled"), F.lit("cancelled_sale")).otherwise(F.col("line_type"))
+    paired = (
+        lines.withColumn("is_duplicate", F.lit(False))
+        .withColumn("line_type", line_type)
+        .withColumn("is_service_line", service_line(F.col("line_type")))
+        .drop("is_cancelled")
+    )
+    return paired if stage is None else stage(paired, "classified_lines")
 
 
 def attach_product_names(lines: DataFrame, names: DataFrame) -> DataFrame:
@@ -112,11 +106,13 @@ def attach_product_names(lines: DataFrame, names: DataFrame) -> DataFrame:
 def audited_lines(raw: DataFrame, rules: RuleSet, stage: Stage | None = None) -> DataFrame:
     """The audited layer: one row per clean, non-repeated line, in the documented column order.
 
-    ``stage`` materializes the classified lines once (see :func:`shared_stage`);
-    without it the plan stays lazy and recomputes shared inputs per join.
+    ``stage`` materializes the classified lines and the product names once (see :func:`shared_stage`).
+    The size of written names is known, so that few of them are joined without a shuffle of the lines.
+    Without it the plan stays lazy and recomputes shared inputs per join.
     """
     paired = lines_before_names(raw, rules, stage)
-    named = attach_product_names(paired, canonical_product_names(paired))
+    names = canonical_product_names(paired)
+    named = attach_product_names(paired, names if stage is None else stage(names, "product_names"))
     return named.select(*AUDITED_COLUMNS)
 
 

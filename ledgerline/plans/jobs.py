@@ -17,14 +17,12 @@ from ledgerline import rules as R
 from ledgerline.operators import facts as FX
 from ledgerline.operators import profiling as P
 from ledgerline.operators.calendar import missing_countries
-from ledgerline.operators.cancellations import pair_same_day_cancellations
 from ledgerline.operators.customers import customer_activity, customer_primary_country, customer_tiers
 from ledgerline.operators.lines import clean_rows, normalize_lines, quarantined_rows
 from ledgerline.operators.ordering import dense_record_ids
 from ledgerline.operators.products import canonical_product_names, product_categories
 from ledgerline.plans.audit import (
     classified_lines,
-    deduplicated_classified,
     interactive_audit_lines,
     lines_before_names,
     with_duplicate_flags,
@@ -94,7 +92,7 @@ def line_classification_job(spark: SparkSession, root: str) -> DataFrame:
 
 def same_day_cancellations_job(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
-    return pair_same_day_cancellations(deduplicated_classified(inp.lines, inp.rules)).select(
+    return lines_before_names(inp.lines, inp.rules).select(
         R.ORDER_COLUMN, "line_type", "is_service_line"
     )
 

@@ -18,7 +18,7 @@ BOM = "\ufeff"
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return path
 
 
