@@ -19,6 +19,12 @@ def _key_aliases(keys: Sequence[str]) -> list[str]:
     return [f"__k{i}" for i in range(len(keys))]
 
 
+def told_apart(columns: Sequence[str | Column]) -> list[Column]:
+    """The columns and where they are NULL, which hashes pass over."""
+    given = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return given + [c.isNull() for c in given]
+
+
 def join_on_keys(
     lines: DataFrame,
     groups: DataFrame,
@@ -56,22 +62,28 @@ def first_occurrence_flags(
     ``business_key`` must be a subset of ``full_key``. The smallest order per
     full key is aggregated once; the smallest per business key is taken over
     those aggregates, whose groups are small (one per value of the extra
-    columns). One join attaches both.
+    columns). One join attaches both. Keys are compared by hashes of 96 bits or
+    more, so their texts are not shuffled.
     """
     extra = [k for k in business_key if k not in full_key]
     if extra:
         raise ValueError(f"business key columns {extra} are not in the full key")
-    firsts = df.groupBy(*full_key).agg(F.min(order_col).alias("__first_full"))
+    business = told_apart(business_key)
+    rest = told_apart([k for k in full_key if k not in business_key])
+    keyed = df.withColumns(
+        {"__line": F.xxhash64(*business), "__check": F.hash(*business), "__rest": F.xxhash64(F.lit(0), *rest)}
+    )
+    firsts = keyed.groupBy("__line", "__check", "__rest").agg(F.min(order_col).alias("__first_full"))
     firsts = firsts.withColumn(
-        "__first_business", F.min("__first_full").over(Window.partitionBy(*business_key))
+        "__first_business", F.min("__first_full").over(Window.partitionBy("__line", "__check"))
     )
-    joined = join_on_keys(df, firsts, full_key)
+    joined = keyed.join(firsts, ["__line", "__check", "__rest"])
     return joined.withColumns(
         {
             full_flag: F.col(order_col) > F.col("__first_full"),
             business_flag: F.col(order_col) > F.col("__first_business"),
         }
-    ).drop("__first_full", "__first_business")
+    ).drop("__first_full", "__first_business", "__line", "__check", "__rest")
 
 
 def group_size(df: DataFrame, keys: Sequence[str], name: str = "group_rows") -> DataFrame:

@@ -7,34 +7,27 @@ shuffle of a few numbers for each line therefore answers both, and the texts sta
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import rules as R
 from ledgerline.operators.cancellations import match_key, takes_part
+from ledgerline.operators.keys import told_apart
 from ledgerline.rules import LineRules
 
 #: The raw columns that decide which sales and returns can cancel each other.
 MATCH_COLUMNS = ("stock_code", "quantity", "invoice_date", "price", "customer_id")
 
 
-def _told_apart(columns: Sequence[str | Column]) -> list[Column]:
-    """The columns and where they are NULL, which hashes pass over."""
-    given = [F.col(c) if isinstance(c, str) else c for c in columns]
-    return given + [c.isNull() for c in given]
-
-
 def kept_lines(classified: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """One row per distinct line: the ``source_order`` of its first copy, ``is_business_duplicate`` and ``is_cancelled``.
 
     ``classified`` holds clean lines with their normalized columns and line types. A line
     is cancelled if it belongs to a balanced group of same-day sales and returns.
     """
-    match = _told_apart([c for name, c in match_key(F.lit(True)).items() if name != "__m_part"])
+    match = told_apart([c for name, c in match_key(F.lit(True)).items() if name != "__m_part"])
     leg = F.when(takes_part(F.col("line_type")), F.when(F.col("line_type") == "sale", 1).otherwise(-1)).otherwise(0)
-    business = _told_apart(rules.business_key)
+    business = told_apart(rules.business_key)
     # Copies by a key that decides the match share its hash; those by another key need a second hash of their own.
     within_match = set(MATCH_COLUMNS) <= set(rules.business_key)
     rows = classified.select(
@@ -43,7 +36,7 @@ def kept_lines(classified: DataFrame, rules: LineRules = LineRules()) -> DataFra
         F.hash(*match).alias("match_check"),
         F.xxhash64(*business).alias("line"),
         (F.lit(0) if within_match else F.hash(*business)).alias("line_check"),
-        F.xxhash64(F.lit(0), *_told_apart([c for c in R.RAW_COLUMNS if c not in rules.business_key])).alias("rest"),
+        F.xxhash64(F.lit(0), *told_apart([c for c in R.RAW_COLUMNS if c not in rules.business_key])).alias("rest"),
         leg.cast("byte").alias("leg"),
     )
     same_line = ["match", "line"] if within_match else ["line", "line_check"]

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerline.operators.ordering import number_marked_rows
 from ledgerline.operators.repeats import kept_lines
-from ledgerline.plans.audit import classified_lines, lines_before_names
+from ledgerline.plans.audit import classified_lines, lines_before_names, with_duplicate_flags
 from ledgerline.rules import LineRules
 from test_edge_cases import frame, line
 
@@ -44,3 +44,9 @@ def test_texts_of_lines_are_shuffled_once(spark, rules, capsys):
     lines_before_names(frame(spark, ROWS), rules).explain("formatted")
     shuffled = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*)\]", capsys.readouterr().out)
     assert shuffled and sum("description" in columns for columns in shuffled) == 1
+
+
+def test_duplicate_flags_shuffle_no_texts(spark, capsys):
+    with_duplicate_flags(frame(spark, ROWS)).select("source_order", "is_duplicate", "is_business_duplicate").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("description" in columns for columns in shuffled)
