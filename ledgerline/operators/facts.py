@@ -48,10 +48,10 @@ FACT_TYPES = {
 }
 
 
-def fact_lines(audited: DataFrame, dim_country: DataFrame, line_types: Sequence[str] | None = None) -> DataFrame:
-    """Audited lines in BI form (rounded money, date, month, region), before invoice totals."""
+def billed_lines(audited: DataFrame, line_types: Sequence[str] | None = None) -> DataFrame:
+    """Audited lines with rounded money and dates under their BI names."""
     lines = audited if line_types is None else audited.filter(F.col("line_type").isin(*line_types))
-    projected = lines.select(
+    return lines.select(
         F.col("invoice").alias("invoice_id"),
         F.to_date("invoice_date").alias("invoice_date"),
         F.col("customer_id_norm").alias("customer_id"),
@@ -66,15 +66,24 @@ def fact_lines(audited: DataFrame, dim_country: DataFrame, line_types: Sequence[
         "line_type",
         "is_service_line",
         "is_anonymous_customer",
-    ).withColumns(
+    )
+
+
+def with_month_and_region(lines: DataFrame, dim_country: DataFrame) -> DataFrame:
+    """Attach what follows from a line's date and country: year_month, is_uk and region."""
+    regions = dim_country.select("country_name", "region")
+    return lookup_join(lines, regions, ["country_name"], how="left").withColumns(
         {
             "year_month": year_month(F.col("invoice_date")),
             "is_uk": F.coalesce(F.col("country_name") == R.HOME_COUNTRY, F.lit(False)),
+            "region": F.coalesce(F.col("region"), F.lit(R.OTHER)),
         }
     )
-    regions = dim_country.select("country_name", "region")
-    with_region = lookup_join(projected, regions, ["country_name"], how="left")
-    return with_region.withColumn("region", F.coalesce(F.col("region"), F.lit(R.OTHER)))
+
+
+def fact_lines(audited: DataFrame, dim_country: DataFrame, line_types: Sequence[str] | None = None) -> DataFrame:
+    """Audited lines in BI form (rounded money, date, month, region), before invoice totals."""
+    return with_month_and_region(billed_lines(audited, line_types), dim_country)
 
 
 def invoice_totals(fact: DataFrame) -> DataFrame:
@@ -86,12 +95,16 @@ def invoice_totals(fact: DataFrame) -> DataFrame:
 
 
 def with_invoice_totals(fact: DataFrame) -> DataFrame:
-    return join_on_keys(fact, invoice_totals(fact), ["invoice_id"]).select(*FACT_COLUMNS)
+    return join_on_keys(fact, invoice_totals(fact), ["invoice_id"])
 
 
 def fact_table(audited: DataFrame, dim_country: DataFrame, name: str) -> DataFrame:
-    """One of the three line facts by table name, with its own invoice totals."""
-    return with_invoice_totals(fact_lines(audited, dim_country, FACT_TYPES[name]))
+    """One of the three line facts by table name, with its own invoice totals.
+
+    Lines are shuffled to the totals of their invoice, so what follows from their other columns is attached after that.
+    """
+    lines = with_invoice_totals(billed_lines(audited, FACT_TYPES[name]))
+    return with_month_and_region(lines, dim_country).select(*FACT_COLUMNS)
 
 
 def fact_invoice_totals(facts: dict[str, DataFrame]) -> DataFrame:
@@ -156,15 +169,24 @@ def daily_summary(fact_lines_all: DataFrame, dim_product: DataFrame, dim_country
         dim_product,
     )
     keys = ["invoice_date", "country_name", "channel", "product_category"]
-    # One row per (group, invoice, customer) first: money in whole cents, kinds
-    # as flags. The distinct counts below then expand these rows, not lines.
-    per_invoice = feeding.groupBy(*keys, "invoice_id", "customer_id").agg(
-        F.sum(cents(F.when(is_sale, amount))).alias("sale_cents"),
-        F.sum(F.when(is_sale, F.col("quantity"))).alias("sale_quantity"),
-        F.sum(cents(F.when(is_return, amount))).alias("return_cents"),
-        F.sum(cents(F.when(is_shipping, amount))).alias("shipping_cents"),
-        F.sum(cents(F.when(is_discount, amount))).alias("discount_cents"),
-        F.sum(cents(F.when(is_cancel, amount))).alias("cancel_cents"),
+    # Each line counts for its invoice, and a sale for its customer too. With one row
+    # for each of them in a group, distinct counts are plain counts.
+    parties = F.array(
+        F.struct(F.lit(True).alias("is_invoice"), F.col("invoice_id").alias("party")),
+        F.struct(F.lit(False).alias("is_invoice"), F.col("customer_id").alias("party")),
+    )
+    entries = feeding.select("*", F.inline(parties)).filter(F.col("is_invoice") | is_sale)
+
+    def cents_if(kind: Column) -> Column:
+        return F.sum(cents(F.when(F.col("is_invoice") & kind, amount)))
+
+    per_party = entries.groupBy(*keys, "is_invoice", "party").agg(
+        cents_if(is_sale).alias("sale_cents"),
+        F.sum(F.when(F.col("is_invoice") & is_sale, F.col("quantity"))).alias("sale_quantity"),
+        cents_if(is_return).alias("return_cents"),
+        cents_if(is_shipping).alias("shipping_cents"),
+        cents_if(is_discount).alias("discount_cents"),
+        cents_if(is_cancel).alias("cancel_cents"),
         F.max(is_sale).alias("has_sale"),
         F.max(is_return).alias("has_return"),
         F.max(is_cancel).alias("has_cancel"),
@@ -173,18 +195,20 @@ def daily_summary(fact_lines_all: DataFrame, dim_product: DataFrame, dim_country
     def money(c: str) -> Column:
         return F.coalesce(F.sum(c), F.lit(0)).cast("double") / F.lit(100.0)
 
-    invoice = F.col("invoice_id")
-    summary = per_invoice.groupBy(*keys).agg(
+    def invoices(kind: str) -> Column:
+        return F.count_if(F.col("is_invoice") & F.col(kind) & F.col("party").isNotNull())
+
+    summary = per_party.groupBy(*keys).agg(
         round_half_even(money("sale_cents")).alias("sales_amount"),
-        F.count_distinct(F.when(F.col("has_sale"), invoice)).alias("sales_orders"),
-        F.count_distinct(F.when(F.col("has_sale"), F.col("customer_id"))).alias("sales_customers"),
+        invoices("has_sale").alias("sales_orders"),
+        F.count_if(~F.col("is_invoice") & F.col("party").isNotNull()).alias("sales_customers"),
         F.coalesce(F.sum("sale_quantity"), F.lit(0)).cast("long").alias("sales_quantity"),
         round_half_even(negate(money("return_cents"))).alias("returns_amount_abs"),
-        F.count_distinct(F.when(F.col("has_return"), invoice)).alias("returns_orders"),
+        invoices("has_return").alias("returns_orders"),
         round_half_even(money("shipping_cents")).alias("shipping_amount"),
         round_half_even(negate(money("discount_cents"))).alias("discounts_amount_abs"),
         round_half_even(money("cancel_cents")).alias("cancelled_sales_amount"),
-        F.count_distinct(F.when(F.col("has_cancel"), invoice)).alias("cancelled_sales_orders"),
+        invoices("has_cancel").alias("cancelled_sales_orders"),
     )
     regions = dim_country.select("country_name", "region")
     out = lookup_join(summary, regions, ["country_name"], how="left").withColumns(

@@ -141,7 +141,7 @@ class AuditRun:
 
     def build_fact(self, name: str) -> DataFrame:
         self.check_countries()
-        return FX.with_invoice_totals(self.fact_lines(name))
+        return FX.fact_table(self.audited, self.mart("dim_country"), name)
 
     def build_fact_daily_summary(self) -> DataFrame:
         self.check_countries()
