@@ -188,6 +188,9 @@ class AuditRun:
         return getattr(P, name)(raw)
 
     def qa(self, name: str) -> DataFrame:
+        if name == "duplicate_rows":
+            # Copies of a whole row also agree in its business key.
+            return self.materialize("qa", name, P.duplicate_rows(self.qa("business_duplicate_rows")))
         return self.materialize("qa", name, self.build_qa(name))
 
     # Report ------------------------------------------------------------------

@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from ledgerline.operators.ordering import number_marked_rows
+from ledgerline.operators.profiling import duplicate_rows
 from ledgerline.operators.repeats import kept_lines
 from ledgerline.plans.audit import classified_lines, lines_before_names, with_duplicate_flags
 from ledgerline.rules import LineRules
@@ -46,6 +47,19 @@ def test_texts_of_lines_are_shuffled_once(spark, rules, capsys):
     assert shuffled and sum("description" in columns for columns in shuffled) == 1
 
 
+def test_repeated_rows_are_found_without_shuffling_their_texts_twice(spark, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = duplicate_rows(frame(spark, ROWS))
+        assert sorted(r["source_order"] for r in found.collect()) == [1, 2, 7, 8]
+        duplicate_rows(frame(spark, ROWS)).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(shuffled) == 2 and sum("description" in columns for columns in shuffled) == 1
+
+
 def test_duplicate_flags_shuffle_no_texts(spark, capsys):
     with_duplicate_flags(frame(spark, ROWS)).select("source_order", "is_duplicate", "is_business_duplicate").explain("formatted")
     shuffled = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*)\]", capsys.readouterr().out)
