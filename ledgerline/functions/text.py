@@ -15,6 +15,10 @@ WS_CHAR = r"[\s\x1c-\x1f]"
 WS_RUN = r"(?U)" + WS_CHAR + "+"
 _WS_EDGES = r"(?U)^" + WS_CHAR + "+|" + WS_CHAR + "+$"
 _WS_DOUBLE = r"(?U)" + WS_CHAR + "{2,}"
+# Telling that a text is plain takes a fraction of the time that Unicode white space does, and most texts
+# are. Only others can hold white space besides single spaces, or any white space at all.
+_UNEVEN = r"[^ -~]|  "
+_UNPRINTED = r"[^!-~]"
 
 # A letter, digit or underscore: what may not touch a whole-word keyword.
 _WORD_CHAR = r"[\p{L}\p{N}_]"
@@ -22,12 +26,12 @@ _WORD_CHAR = r"[\p{L}\p{N}_]"
 
 def normalize_text(c: Column) -> Column:
     """Collapse each white-space run to one space and strip both ends; NULL stays NULL."""
-    return F.trim(F.regexp_replace(c, WS_RUN, " "))
+    return F.trim(F.when(c.rlike(_UNEVEN), F.regexp_replace(c, WS_RUN, " ")).otherwise(c))
 
 
 def strip_ws(c: Column) -> Column:
     """Remove white space at both ends only, keeping inner runs as they are."""
-    return F.regexp_replace(c, _WS_EDGES, "")
+    return F.when(c.rlike(_UNPRINTED), F.regexp_replace(c, _WS_EDGES, "")).otherwise(c)
 
 
 def has_ws_run(c: Column) -> Column:

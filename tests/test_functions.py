@@ -31,6 +31,14 @@ def test_white_space_is_unicode_aware(spark):
     assert [r[2] for r in out] == [True, False, None, True, False]
 
 
+def test_plain_and_uneven_texts_are_normalized_alike(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    texts = [f"{a}x{b}y z{a}" for a in ["", " ", *spaces] for b in (" ", "  ", a)] + ["Ä b", "a\u200bb ", " a", "a ", "~!", "\x7f "]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    found = df.select("s", normalize_text(F.col("s")), strip_ws(F.col("s"))).collect()
+    assert [tuple(r) for r in found] == [(t, " ".join(t.split()), t.strip()) for t in texts]
+
+
 def test_whole_word_pattern(spark):
     pat = whole_word_pattern(["LIGHT", "T-LIGHT", "POT"])
     names = ["DELIGHT SET", "T-LIGHT HOLDER", "FLOWER POT", "POTTERY", "LIGHT_BOX", "NIGHT LIGHT"]
