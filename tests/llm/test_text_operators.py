@@ -246,6 +246,15 @@ def test_line_dedup_equals_a_plain_program_with_repeats_inside_texts(spark):
     assert want[100] == "x\nx\nx\nx" and want[101] == "y\nz\ny\nz\ny\nz" and want[102] == "u\nv\nw"
 
 
+def test_kmers_of_a_large_group_are_counted_without_a_join(spark):
+    content = np.arange(40, dtype=np.uint32).tobytes()
+    texts = spark.createDataFrame([(i, i % 2, content) for i in range(6)] + [(9, 9, content[::-1])], "id long, class long, content binary")
+    rare = near_duplicates._rare_kmers(texts)
+    assert "Join" not in rare._jdf.queryExecution().optimizedPlan().toString()
+    # A fifth of 36 k-mers and one more, of each text that shares them with another class.
+    assert {r["id"]: r["count"] for r in rare.groupBy("id").count().collect()} == {i: 8 for i in range(6)}
+
+
 def test_near_copies_that_differ_from_each_other_join_one_class(spark):
     """Each copy has 4% other words, so that two copies are further apart than each from the original."""
     rng, base = random.Random(6), prose(77, 200).split()

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from ledgerline.operators.calendar import MissingCountryError, check_countries
-from ledgerline.operators.components import connected_components
+from ledgerline.operators.components import connected_components, star_links
 from ledgerline.operators.reports import cancellation_share_by_country
 from ledgerline.plans import jobs
 from ledgerline.plans.run import AuditRun
@@ -27,6 +27,14 @@ def test_a_long_chain_is_one_component(spark):
     assert found == {i: 0 for i in range(301)} | {i: 1000 for i in (1000, 1001, 1002)}
 
 
+def test_stars_found_before_take_new_edges(spark):
+    edges = lambda rows: spark.createDataFrame(rows, "a long, b long")
+    stars = star_links(edges([(i, i + 1) for i in range(5, 30)] + [(40, 41)]))
+    assert sorted(map(tuple, stars.collect())) == [(i, 5) for i in range(6, 31)] + [(41, 40)]
+    found = star_links(stars.unionByName(edges([(30, 41), (2, 17)])))
+    assert sorted(map(tuple, found.collect())) == [(i, 2) for i in (*range(5, 31), 40, 41)]
+
+
 def test_typed_ingest_takes_whole_values_only(spark):
     # Made-up export text.
     rows = [("1", "2024", "1.5", "True"), ("2", "2024-02-03 04:05:06.7", "12d", ""), ("3", "2024-02-30 00:00:00", "1", None), ("4", "", "2,55", " ")]
